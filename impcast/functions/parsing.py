@@ -30,7 +30,7 @@ TARGETING_ALIASES = {"device": "os"}
 SCHEDULE_DAYS = 7
 SCHEDULE_SLOTS = 48
 
-_INT_TEXT = r"^-?[0-9]+$"
+_PADDED_INT_TEXT = r"^\s*-?[0-9]+\s*$"
 _SCHEDULE_TEXT = r"^[0-9]+(,[0-9]+){6}$"
 
 
@@ -39,9 +39,10 @@ def lenient_int(c: Column | str, missing: int = -1) -> Column:
 
     Anything else (null, empty, ``'12.0'``, ``'12,7'``, overflow) becomes ``missing``.
     """
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    t = F.col(c) if isinstance(c, str) else c
     return F.coalesce(
-        F.when(t.rlike(_INT_TEXT), t.try_cast("long")), F.lit(missing).cast("long")
+        F.when(t.rlike(_PADDED_INT_TEXT), F.regexp_extract(t, r"-?[0-9]+", 0).try_cast("long")),
+        F.lit(missing).cast("long"),
     )
 
 

@@ -11,15 +11,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or write scratch tables put them under this folder,
-    never under a machine-local temporary directory.
+    never under a machine-local temporary directory. When the setting is absent
+    the warehouse folder is used instead.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for lineage cuts"
-        )
+        # Unset: fall back to a folder in the warehouse, which a cluster keeps on
+        # shared storage just like its tables.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_impcast_checkpoints"
     return path.rstrip("/")
 
 
