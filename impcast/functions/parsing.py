@@ -169,5 +169,5 @@ def schedule_flags(mask: Column) -> Column:
     """48 half-hour on/off flags of a mask, low bit first, as ``array<int>``."""
     return F.transform(
         F.sequence(F.lit(0), F.lit(SCHEDULE_SLOTS - 1)),
-        lambda i: F.shiftright(mask, i).bitwiseAND(F.lit(1)).cast("int"),
+        lambda i: F.getbit(mask, i).cast("int"),
     )

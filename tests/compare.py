@@ -27,9 +27,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -41,13 +39,32 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    def one(x):
+        if isinstance(x, float):
+            return (1, float(f"{x:.4g}"))
+        return (0 if x is not None else 2, str(x))
+    return tuple(one(x) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def normalised_rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = [tuple(_norm(r[c]) for c in columns) for r in pdf.to_dict("records")]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=_sort_key)
 
 
 def assert_same_rows(spark_df, sql: str, root: str) -> int:
-    """Assert the Spark DataFrame holds exactly the rows of ``sql``; returns the row count."""
+    """Assert the Spark DataFrame holds exactly the rows of ``sql`` (floats to a
+    relative 1e-6); returns the row count."""
     cols = spark_df.columns
     got = normalised_rows(spark_df.toPandas(), cols)
     want_pdf = duckdb_rows(sql, root)
@@ -55,5 +72,5 @@ def assert_same_rows(spark_df, sql: str, root: str) -> int:
     want = normalised_rows(want_pdf, cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
     return len(got)
