@@ -115,3 +115,27 @@ def quantile_knots(df: DataFrame, columns: list[str], n_knots: int, approx_accur
         aggs = [F.percentile(F.col(c).cast("double"), F.lit(probs)).alias(c) for c in columns]
     row = df.agg(*aggs).first()
     return {c: [float(x) for x in (row[c] or [])] for c in columns}
+
+
+
+def median_of_counts(df: DataFrame, count: str) -> float | None:
+    """Interpolated median of a count column taken once per counted item.
+
+    Each row of ``df`` (for example an ad-day with ``imp`` impressions) stands
+    for ``count`` items, each carrying the value ``count``; this is the median
+    over all those items, computed from the small table of distinct counts. The
+    table is bounded: distinct positive counts summing to ``N`` number at most
+    ``sqrt(2N)`` (about 1.4 million for a trillion items), so it is finished on
+    the driver.
+    """
+    freq = df.where(F.col(count) > 0).groupBy(F.col(count).cast("long").alias("v")).agg(
+        F.sum(count).alias("c")
+    )
+    counts = [(float(r["v"]), int(r["c"])) for r in freq.orderBy("v").collect()]
+    n = sum(c for _, c in counts)
+    if n == 0:
+        return None
+    pos = 0.5 * (n - 1)
+    k1, k2 = math.floor(pos), math.ceil(pos)
+    v1, v2 = _value_at_ranks(counts, 0, [k1, k2])
+    return v1 + (v2 - v1) * (pos - k1)
