@@ -1,60 +1,103 @@
 """Exact and approximate quantiles that scale past one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one map,
-so a global exact median over a huge column would land in a single task. The
-functions here find exact order statistics by narrowing a bracket with
-``percentile_approx`` passes until the values inside it are few enough to
-finish exactly; only that bounded bracket ever reaches the driver.
+so a global exact quantile over a huge column would land in a single task.
+Here exact quantiles work on the table of distinct values with their counts,
+which partial aggregation builds without moving repeated values. A small
+table is finished on the driver; a large one is ranked in value ranges, each
+range in its own task, and only the values at the wanted ranks come back.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from impcast.runtime import bounded_count
-
-# Largest number of distinct values inside a bracket that is finished exactly.
-BRACKET_LIMIT = 200_000
-# Accuracy of each approximate pass: rank error at most 1/ACCURACY of the rows.
+# Largest number of distinct values finished on the driver.
+FREQUENCY_LIMIT = 200_000
+# Value ranges of the distributed rank search, and the accuracy of the
+# approximate pass that draws their bounds.
+RANGES = 256
 ACCURACY = 10_000
 
 
-def _value_at_ranks(counts: list[tuple[float, int]], below: int, ranks: list[int]) -> list[float]:
-    out = []
-    for r in ranks:
-        seen = below
-        value = None
-        for v, c in counts:
-            seen += c
-            if seen > r:
-                value = v
-                break
-        if value is None:
-            value = counts[-1][0]
-        out.append(value)
+def _value_at_ranks(counts: list[tuple[float, int]], ranks: list[int]) -> dict[int, float]:
+    """Values at zero-based ``ranks`` of a sorted ``(value, count)`` list."""
+    out, seen, i = {}, 0, 0
+    wanted = sorted(set(ranks))
+    for v, c in counts:
+        seen += c
+        while i < len(wanted) and wanted[i] < seen:
+            out[wanted[i]] = v
+            i += 1
+    for r in wanted[i:]:
+        out[r] = counts[-1][0]
     return out
 
 
+def frequencies(df: DataFrame, column: str) -> DataFrame:
+    """``(v, c)``: distinct non-null values of ``column`` with their counts."""
+    return df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+
+
+def _ranks_distributed(freq: DataFrame, ranks: list[int]) -> dict[int, float]:
+    """Values at ``ranks`` of a large ``(v, c)`` table.
+
+    Range bounds come from one approximate quantile pass; each range gets its
+    running counts from its own window task and is offset by the sizes of the
+    lower ranges (a few hundred numbers). The wanted ranks (a bounded list) are
+    matched against the running intervals with a broadcast of that list only.
+    """
+    spark = freq.sparkSession
+    probs = [k / RANGES for k in range(1, RANGES)]
+    bounds = sorted(set(freq.agg(F.percentile_approx("v", probs, ACCURACY)).first()[0] or []))
+    splits = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+    banded = freq.withColumn("_b", F.size(F.filter(splits, lambda b: F.col("v") > b)))
+    sizes = sorted((int(r["_b"]), int(r["n"])) for r in banded.groupBy("_b").agg(F.sum("c").alias("n")).collect())
+    offsets, acc = [], 0
+    for b, c in sizes:
+        offsets.append((b, acc))
+        acc += c
+    offset_df = spark.createDataFrame(offsets, "_b int, _off long")
+    running = F.sum("c").over(Window.partitionBy("_b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1))
+    cum = banded.join(F.broadcast(offset_df), "_b").select(
+        "v", "c", (F.col("_off") + F.coalesce(running, F.lit(0))).alias("_before")
+    )
+    wanted = spark.createDataFrame([(int(r),) for r in sorted(set(ranks))], "r long")
+    hits = cum.join(
+        F.broadcast(wanted), (F.col("r") >= F.col("_before")) & (F.col("r") < F.col("_before") + F.col("c"))
+    ).select("r", "v").collect()
+    return {int(h["r"]): float(h["v"]) for h in hits}
+
+
 def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     """Linearly interpolated quantiles (NumPy's default) of a numeric column.
 
-    Nulls are skipped. Returns ``None`` for every probability when the column has
-    no values.
+    Nulls are skipped. Returns ``None`` for every probability when the column
+    has no values.
     """
-    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = vals.count()
+    freq = frequencies(df, column)
+    head = freq.limit(FREQUENCY_LIMIT + 1).collect()
+    small = len(head) <= FREQUENCY_LIMIT
+    if small:
+        counts = sorted((float(r["v"]), int(r["c"])) for r in head)
+        n = sum(c for _, c in counts)
+    else:
+        n = int(freq.agg(F.sum("c")).first()[0])
     if n == 0:
         return [None for _ in probs]
-    results = []
-    for p in probs:
-        pos = p * (n - 1)
-        k1, k2 = math.floor(pos), math.ceil(pos)
-        v1, v2 = _exact_order_stats(vals, n, [k1, k2])
-        results.append(v1 + (v2 - v1) * (pos - k1))
-    return results
+    positions = [p * (n - 1) for p in probs]
+    ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
+    lookup = _value_at_ranks(counts, ranks) if small else _ranks_distributed(freq, ranks)
+    out = []
+    for x in positions:
+        k1, k2 = math.floor(x), math.ceil(x)
+        out.append(lookup[k1] + (lookup[k2] - lookup[k1]) * (x - k1))
+    return out
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:
@@ -62,62 +105,36 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     return exact_quantiles(df, column, [0.5])[0]
 
 
-def _exact_order_stats(vals: DataFrame, n: int, ranks: list[int]) -> list[float]:
-    """Values at zero-based ``ranks`` of the column ``v`` with ``n`` non-null rows."""
-    lo, hi = None, None
-    below = 0
-    cand_n = n
-    while True:
-        cand = vals
-        if lo is not None:
-            cand = cand.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        grouped = cand.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        if bounded_count(grouped, BRACKET_LIMIT) <= BRACKET_LIMIT:
-            rows = grouped.orderBy("v").collect()
-            counts = [(float(r["v"]), int(r["c"])) for r in rows]
-            return _value_at_ranks(counts, below, ranks)
-        slack = 2.0 / ACCURACY
-        q_lo = max(0.0, (min(ranks) - below) / max(cand_n - 1, 1) - slack)
-        q_hi = min(1.0, (max(ranks) - below) / max(cand_n - 1, 1) + slack)
-        a, b = cand.agg(
-            F.percentile_approx("v", [q_lo, q_hi], ACCURACY)
-        ).first()[0]
-        stats = cand.agg(
-            F.sum(F.when(F.col("v") < a, 1).otherwise(0)).alias("below"),
-            F.sum(F.when((F.col("v") >= a) & (F.col("v") <= b), 1).otherwise(0)).alias("inside"),
-        ).first()
-        new_below = below + int(stats["below"] or 0)
-        inside = int(stats["inside"] or 0)
-        if not (new_below <= min(ranks) and max(ranks) < new_below + inside):
-            # The sketch missed the ranks; widen to the full candidate range once more.
-            a = cand.agg(F.min("v")).first()[0]
-            b = cand.agg(F.max("v")).first()[0]
-            new_below, inside = below, cand_n
-        if inside >= cand_n and lo is not None and (a, b) == (lo, hi):
-            # No progress is possible with sketches; finish with a grouped pass.
-            rows = grouped.orderBy("v").collect()
-            counts = [(float(r["v"]), int(r["c"])) for r in rows]
-            return _value_at_ranks(counts, below, ranks)
-        lo, hi, below, cand_n = a, b, new_below, inside
-
-
-def quantile_knots(df: DataFrame, columns: list[str], n_knots: int, approx_accuracy: int | None = None) -> dict[str, list[float]]:
-    """``n_knots`` evenly spaced quantiles per column, in one aggregation pass.
-
-    Exact (linearly interpolated ``percentile``) by default; with
-    ``approx_accuracy`` the knots come from ``percentile_approx`` and are
-    population values whose rank is within ``1/approx_accuracy`` of the exact rank.
+def knot_probabilities(n_rows: int, max_knots: int = 1000) -> list[float]:
+    """``m = min(max_knots, n)`` evenly spaced probabilities ``j / (m - 1)``."""
+    m = max(1, min(max_knots, n_rows))
+    return [j / (m - 1) for j in range(m)] if m > 1 else [0.0]
+
+
+def exact_knots(df: DataFrame, column: str, max_knots: int = 1000) -> list[float]:
+    """Exact interpolated quantiles at ``j / (m - 1)``, ``m = min(max_knots, n)``.
+
+    Returns an empty list when the column has no values.
     """
-    probs = [j / (n_knots - 1) for j in range(n_knots)] if n_knots > 1 else [0.0]
-    if approx_accuracy:
-        aggs = [F.percentile_approx(F.col(c).cast("double"), probs, approx_accuracy).alias(c) for c in columns]
-    else:
-        aggs = [F.percentile(F.col(c).cast("double"), F.lit(probs)).alias(c) for c in columns]
+    n = df.where(F.col(column).isNotNull()).count()
+    if n == 0:
+        return []
+    return [float(v) for v in exact_quantiles(df, column, knot_probabilities(n, max_knots))]
+
+
+def approx_knots(df: DataFrame, columns: list[str], max_knots: int = 1000, accuracy: int = 10_000) -> dict[str, list[float]]:
+    """Knots from ``percentile_approx`` for several columns in one pass; each
+    knot is a population value whose rank is within ``n / accuracy`` of the
+    exact one."""
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    aggs = []
+    for c in columns:
+        probs = knot_probabilities(int(counts[c]), max_knots)
+        aggs.append(F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c))
     row = df.agg(*aggs).first()
     return {c: [float(x) for x in (row[c] or [])] for c in columns}
 
 
-
 def median_of_counts(df: DataFrame, count: str) -> float | None:
     """Interpolated median of a count column taken once per counted item.
 
@@ -128,14 +145,12 @@ def median_of_counts(df: DataFrame, count: str) -> float | None:
     ``sqrt(2N)`` (about 1.4 million for a trillion items), so it is finished on
     the driver.
     """
-    freq = df.where(F.col(count) > 0).groupBy(F.col(count).cast("long").alias("v")).agg(
-        F.sum(count).alias("c")
-    )
-    counts = [(float(r["v"]), int(r["c"])) for r in freq.orderBy("v").collect()]
+    freq = df.where(F.col(count) > 0).groupBy(F.col(count).cast("long").alias("v")).agg(F.sum(count).alias("c"))
+    counts = sorted((float(r["v"]), int(r["c"])) for r in freq.collect())
     n = sum(c for _, c in counts)
     if n == 0:
         return None
     pos = 0.5 * (n - 1)
     k1, k2 = math.floor(pos), math.ceil(pos)
-    v1, v2 = _value_at_ranks(counts, 0, [k1, k2])
-    return v1 + (v2 - v1) * (pos - k1)
+    lookup = _value_at_ranks(counts, [k1, k2])
+    return lookup[k1] + (lookup[k2] - lookup[k1]) * (pos - k1)

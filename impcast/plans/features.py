@@ -84,7 +84,7 @@ def approx_top_k_values(spark: SparkSession, root: str, f1: str = "good_id", f2:
 
 
 def _history_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    log_rows = inputs.enriched_log(spark, root)
+    log_rows = inputs.impressions(spark, root)
     return history.daily_means(log_rows), history.log_medians(log_rows)
 
 
@@ -146,24 +146,44 @@ GROUP_COUNT_VALUES = {
 }
 
 
-def group_features(spark: SparkSession, root: str) -> DataFrame:
-    """``(feature, key_value, value)`` of the forecaster's group sizes and counts.
-
-    The population is every training sample plus the distinct request
-    configurations, so bid variants of one configuration count once.
-    """
-    train = inputs.training_samples(spark, root)
-    reqs = inputs.requests(spark, root)
+def group_feature_table(train: DataFrame, score: DataFrame) -> DataFrame:
+    """Long ``(feature, key_value, value)`` of the group sizes and counts over
+    the training rows plus the distinct configurations of the rows to score."""
     parts = []
     for key in GROUP_SIZE_KEYS:
         values = GROUP_COUNT_VALUES.get(key, [])
         parts.append(groups.group_counts(train, key, values))
-        parts.append(groups.group_counts(reqs.select(key).distinct(), key, []))
+        parts.append(groups.group_counts(score.select(key).distinct(), key, []))
         for f in values:
-            parts.append(groups.group_counts(reqs.select(key, f).distinct(), key, [f], size=False))
+            parts.append(groups.group_counts(score.select(key, f).distinct(), key, [f], size=False))
     return groups.union_all(parts).groupBy("feature", "key_value").agg(F.sum("value").cast("long").alias("value"))
 
 
+GROUP_FEATURE_COLUMNS = [f"{k}_size" for k in GROUP_SIZE_KEYS] + [
+    f"{k}_{f}_count" for k, fs in GROUP_COUNT_VALUES.items() for f in fs
+]
+
+
+def attach_group_features(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Join every group feature to ``rows`` by its key (pivoted once per key)."""
+    out = rows
+    for key in GROUP_SIZE_KEYS:
+        names = [c for c in GROUP_FEATURE_COLUMNS if c.startswith(f"{key}_")]
+        wide = table.where(F.col("feature").isin(names)).groupBy(F.col("key_value").alias(key)) \
+            .pivot("feature", names).agg(F.first("value"))
+        out = out.join(wide, key, "left")
+    return out
+
+
+def group_features(spark: SparkSession, root: str) -> DataFrame:
+    """``(feature, key_value, value)`` of the forecaster's group sizes and counts.
+
+    The population is every training sample plus the distinct request
+    configurations, so bid variants of one configuration count once.
+    """
+    return group_feature_table(inputs.training_samples(spark, root), inputs.requests(spark, root))
+
+
 def log_group_features(spark: SparkSession, root: str) -> DataFrame:
     return groups.log_group_features(inputs.log_with_static_keys(spark, root), ["aid", "good_id", "advertiser"])
 
