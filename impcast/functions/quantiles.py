@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,11 +95,14 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[floa
     positions = [p * (n - 1) for p in probs]
     ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
     lookup = _value_at_ranks(counts, ranks) if small else _ranks_distributed(freq, ranks)
-    out = []
-    for x in positions:
-        k1, k2 = math.floor(x), math.ceil(x)
-        out.append(lookup[k1] + (lookup[k2] - lookup[k1]) * (x - k1))
-    return out
+    return [_lerp(lookup[math.floor(x)], lookup[math.ceil(x)], x - math.floor(x)) for x in positions]
+
+
+def _lerp(a: float, b: float, t: float) -> float:
+    """Linear interpolation written as NumPy writes it (from the nearer end),
+    so knots equal NumPy's to the last bit and ties between equal values stay exact."""
+    diff = b - a
+    return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:
@@ -106,9 +111,10 @@ def exact_median(df: DataFrame, column: str) -> float | None:
 
 
 def knot_probabilities(n_rows: int, max_knots: int = 1000) -> list[float]:
-    """``m = min(max_knots, n)`` evenly spaced probabilities ``j / (m - 1)``."""
+    """``m = min(max_knots, n)`` evenly spaced probabilities ``j / (m - 1)``,
+    rounded as NumPy rounds percentiles of ``linspace(0, 1, m)``."""
     m = max(1, min(max_knots, n_rows))
-    return [j / (m - 1) for j in range(m)] if m > 1 else [0.0]
+    return [float(p) for p in (np.linspace(0.0, 1.0, m) * 100) / 100]
 
 
 def exact_knots(df: DataFrame, column: str, max_knots: int = 1000) -> list[float]:
@@ -153,4 +159,4 @@ def median_of_counts(df: DataFrame, count: str) -> float | None:
     pos = 0.5 * (n - 1)
     k1, k2 = math.floor(pos), math.ceil(pos)
     lookup = _value_at_ranks(counts, [k1, k2])
-    return lookup[k1] + (lookup[k2] - lookup[k1]) * (pos - k1)
+    return _lerp(lookup[k1], lookup[k2], pos - k1)

@@ -27,7 +27,11 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        if math.isnan(v):
+            return None
+        # Integral values compare as integers: nullable integer columns come
+        # back from pandas as floats.
+        return int(v) if v.is_integer() and abs(v) < 2**53 else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
