@@ -107,7 +107,93 @@ def _lerp(a: float, b: float, t: float) -> float:
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Interpolated median of a numeric column over all rows, nulls skipped."""
-    return exact_quantiles(df, column, [0.5])[0]
+    return column_quantiles(df, [column], 0.5)[column]
+
+
+# Largest bracket of rows whose values are brought to the driver.
+BRACKET_LIMIT = 50_000
+# Extra probability mass on each side of an approximate bracket.
+SLACK = 3.0 / ACCURACY
+
+
+def column_quantiles(df: DataFrame, columns: list[str], p: float = 0.5) -> dict[str, float | None]:
+    """The exact interpolated ``p``-quantile of each column, all columns at once.
+
+    Each round runs one approximate pass (``percentile_approx``) that brackets
+    the two ranks around ``p * (n - 1)`` and one counting pass that checks the
+    bracket and counts the rows below it; a round shrinks the candidate rows
+    by about a thousand times. A sketch that misses is retried with a wider
+    margin. Once a bracket holds at most :data:`BRACKET_LIMIT` rows, or cannot
+    shrink because its rows share few values, its distinct values and their
+    counts are collected and the answer is read off. No task or driver ever
+    holds more than one bracket.
+    """
+    x = {c: F.col(c).cast("double") for c in columns}
+    # The first approximate pass needs no row count (its bracket is p plus or
+    # minus the margin), so both come from one scan.
+    first = [max(0.0, p - SLACK), min(1.0, p + SLACK)]
+    counts = df.agg(
+        *[F.count(x[c]).alias(c) for c in columns],
+        *[F.percentile_approx(x[c], first, ACCURACY).alias(f"{c}__approx") for c in columns],
+    ).first()
+    state = {}
+    for c in columns:
+        n = int(counts[c])
+        if n:
+            pos = p * (n - 1)
+            state[c] = {"lo": None, "hi": None, "below": 0, "cand": n, "pos": pos, "slack": SLACK,
+                        "ranks": (math.floor(pos), math.ceil(pos)), "stuck": False}
+
+    def inside(c: str) -> F.Column:
+        st = state[c]
+        if st["lo"] is None:
+            return x[c].isNotNull()
+        return (x[c] >= F.lit(st["lo"])) & (x[c] <= F.lit(st["hi"]))
+
+    for round_no in range(12):
+        wide = [c for c in state if state[c]["cand"] > BRACKET_LIMIT and not state[c]["stuck"]]
+        if not wide:
+            break
+        if round_no == 0:
+            bounds = {c: counts[f"{c}__approx"] for c in wide}
+        else:
+            probs = {}
+            for c in wide:
+                st = state[c]
+                span = max(st["cand"] - 1, 1)
+                probs[c] = [max(0.0, (st["ranks"][0] - st["below"]) / span - st["slack"]),
+                            min(1.0, (st["ranks"][1] - st["below"]) / span + st["slack"])]
+            approx = df.agg(*[
+                F.percentile_approx(F.when(inside(c), x[c]), probs[c], ACCURACY).alias(c) for c in wide
+            ]).first()
+            bounds = {c: approx[c] for c in wide}
+        checks = df.agg(*[
+            agg for c in wide for agg in (
+                F.count(F.when(inside(c) & (x[c] < F.lit(bounds[c][0])), 1)).alias(f"{c}__below"),
+                F.count(F.when(inside(c) & (x[c] >= F.lit(bounds[c][0])) & (x[c] <= F.lit(bounds[c][1])), 1))
+                .alias(f"{c}__in"),
+            )
+        ]).first()
+        for c in wide:
+            st = state[c]
+            below = st["below"] + int(checks[f"{c}__below"])
+            n_in = int(checks[f"{c}__in"])
+            if not (below <= st["ranks"][0] and st["ranks"][1] < below + n_in):
+                st["slack"] = min(1.0, st["slack"] * 4)
+                continue
+            st["stuck"] = n_in >= st["cand"]
+            st.update(lo=float(bounds[c][0]), hi=float(bounds[c][1]), below=below, cand=n_in)
+    out = {c: None for c in columns}
+    for c, st in state.items():
+        freq = df.where(inside(c)).groupBy(x[c].alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        rows = freq.limit(BRACKET_LIMIT + 1).collect()
+        if len(rows) > BRACKET_LIMIT:
+            raise RuntimeError(f"quantile bracket of {c} holds too many distinct values")
+        counts_in = sorted((float(r["v"]), int(r["n"])) for r in rows)
+        k1, k2 = st["ranks"]
+        got = _value_at_ranks(counts_in, [k1 - st["below"], k2 - st["below"]])
+        out[c] = _lerp(got[k1 - st["below"]], got[k2 - st["below"]], st["pos"] - k1)
+    return out
 
 
 def knot_probabilities(n_rows: int, max_knots: int = 1000) -> list[float]:

@@ -1,29 +1,18 @@
-"""Join helpers that broadcast only behind a size check."""
+"""Joining fact rows to keyed dimensions.
+
+Dimension joins leave the strategy to Spark: the planner broadcasts a side
+only when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
+and adaptive execution re-checks that choice with the sizes measured at run
+time (``spark.sql.adaptive.autoBroadcastJoinThreshold``) and splits skewed
+partitions of a sort-merge join. So every broadcast is size-checked, a large
+dimension falls back to a shuffle join, and no extra job is spent counting.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from impcast.runtime import bounded_count
-
-# Largest dimension (in rows) that is ever broadcast explicitly.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a fact table to a keyed dimension.
 
-    The dimension is broadcast only when a bounded count proves it has at most
-    ``row_limit`` rows; otherwise the join is left to the planner (sort-merge with
-    adaptive skew splitting of the fact side).
-    """
-    if bounded_count(dim, row_limit) <= row_limit:
-        return facts.join(F.broadcast(dim), on, how)
+def join_dimension(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join a fact table to a keyed dimension (one row per key)."""
     return facts.join(dim, on, how)

@@ -17,7 +17,7 @@ def history_population(spark: SparkSession, root: str) -> DataFrame:
     """``(source, id, history_*)`` over the stacked training rows and requests:
     as-of history for training rows, latest history for requests (null as 0)."""
     train = cut_lineage(inputs.training_samples(spark, root))
-    log_rows = inputs.impressions(spark, root)
+    log_rows = inputs.measure_log(spark, root)
     daily = cut_lineage(history.daily_means(log_rows))
     medians = history.log_medians(log_rows)
     train_hist = train.select("id", "aid", "request_day").join(

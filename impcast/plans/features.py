@@ -84,7 +84,7 @@ def approx_top_k_values(spark: SparkSession, root: str, f1: str = "good_id", f2:
 
 
 def _history_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    log_rows = inputs.impressions(spark, root)
+    log_rows = inputs.measure_log(spark, root)
     return history.daily_means(log_rows), history.log_medians(log_rows)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from impcast.operators import samples, settings
 from impcast.operators.log import impression_log
+from impcast.runtime import cut_lineage
 from impcast.sources import readers
 
 FINAL_LAST_DAY = samples.FINAL_LAST_DAY
@@ -28,6 +29,19 @@ def impressions(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     return readers.enrich_impressions(readers.read_impressions(spark, root), tz)
 
 
+def measure_log(spark: SparkSession, root: str, last_day: int | None = None) -> DataFrame:
+    """The deduplicated log narrowed to the history measures, materialised once
+    in the checkpoint folder.
+
+    Exact medians scan the log several times; reading a narrow deduplicated
+    copy avoids repeating the deduplicating shuffle of the raw log each time.
+    """
+    log = impressions(spark, root)
+    if last_day is not None:
+        log = log.where(F.col("request_day") <= last_day)
+    return cut_lineage(log.select("aid", "request_day", "bid", "pctr", "quality_ecpm", "totalEcpm"))
+
+
 def enriched_log(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """The impression log with each row's ad-day total ``imp``."""
     return impression_log(readers.read_impressions(spark, root), tz)

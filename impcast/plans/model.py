@@ -60,7 +60,7 @@ def split_features(
     # checkpoint folder once instead of being recomputed by every branch.
     train = cut_lineage(inputs.training_samples(spark, root, last_day))
     score = cut_lineage(score)
-    log_rows = inputs.impressions(spark, root).where(F.col("request_day") <= last_day)
+    log_rows = inputs.measure_log(spark, root, last_day)
     daily = cut_lineage(history.daily_means(log_rows))
     medians = history.log_medians(log_rows)
 

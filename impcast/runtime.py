@@ -31,14 +31,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialises ``df`` in the shared checkpoint folder.
-
-    Survives executor loss, unlike a local checkpoint, and keeps iterative plans
-    (random walks, repeated joins) from growing without bound.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and
+    read it back.
+
+    The plan is computed once (a reliable RDD checkpoint would compute it
+    twice unless cached), the copy survives executor loss, iterative plans
+    (random walks, repeated joins) stop growing, and the read-back table
+    carries file statistics the planner uses for its join choices.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
