@@ -185,10 +185,12 @@ def group_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_group_features(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, distinct users, bid mean and maximum and active days per ad, product and advertiser."""
     return groups.log_group_features(inputs.log_with_static_keys(spark, root), ["aid", "good_id", "advertiser"])
 
 
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct users reached per ad, product and advertiser."""
     return groups.approx_distinct_users(inputs.log_with_static_keys(spark, root), ["aid", "good_id", "advertiser"])
 
 

@@ -19,6 +19,7 @@ from impcast.plans.samples import BUILD_TRAINING_SAMPLES_SQL, HOLDOUT_SAMPLES_SQ
 
 
 def log_label(spark: SparkSession, root: str) -> DataFrame:
+    """Each training sample's raw count and its log-space label ``ln(1 + imp)``."""
     rows = inputs.training_samples(spark, root)
     return rows.select("aid", "request_day", F.col("imp").alias("gold_imp"),
                        metrics.log_label(F.col("imp")).alias("label"))
@@ -33,6 +34,7 @@ def scale_label(spark: SparkSession, root: str, last_day: int = inputs.FINAL_LAS
 
 
 def bid_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-based rank of each request's bid within its ad, ties sharing the average rank."""
     reqs = inputs.requests(spark, root).select("id", "aid", "bid")
     return metrics.bid_rank(reqs)
 
@@ -73,10 +75,12 @@ def monotone_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def smape(spark: SparkSession, root: str) -> DataFrame:
+    """SMAPE of the last-value forecast over the holdout's real rows."""
     return metrics.smape(last_value_forecast(spark, root).where("gold"))
 
 
 def monotonicity_score(spark: SparkSession, root: str) -> DataFrame:
+    """How consistently the last-value forecast rises with the made-up bids."""
     return metrics.monotonicity(last_value_forecast(spark, root))
 
 

@@ -87,24 +87,29 @@ def build_holdout_samples(spark: SparkSession, root: str, seed: int = 2019, tz:
 
 
 def ad_day_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad-day impressions, mean and distinct bids and the first impression, before any filter."""
     return rollup(inputs.impressions(spark, root))
 
 
 def settings_as_of(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
+    """Each ad-day of the log with the settings in force at the end of the previous day."""
     days = inputs.impressions(spark, root, tz).select("aid", "request_day").distinct()
     return settings.settings_as_of(days, inputs.daily_settings(spark, root, tz))
 
 
 def latest_settings(spark: SparkSession, root: str, cutoff_day: int | None = None, tz: str = "UTC") -> DataFrame:
+    """Each ad's settings on its latest settings day, optionally no later than ``cutoff_day``."""
     return settings.latest_settings(inputs.daily_settings(spark, root, tz), cutoff_day)
 
 
 def holdout_eligible_ads(spark: SparkSession, root: str, day: int = inputs.HOLDOUT_DAY, tz: str = "UTC") -> DataFrame:
+    """Ads seen on the holdout day with their counts and the flags that decide holdout eligibility."""
     return samples.holdout_day_ads(inputs.impressions(spark, root, tz), inputs.operations(spark, root, tz), day) \
         .drop("bid")
 
 
 def counterfactual_bids(spark: SparkSession, root: str, seed: int = 2019) -> DataFrame:
+    """Ten made-up integer bids per holdout ad, drawn around its real bid."""
     gold = inputs.holdout_samples(spark, root, seed).where("gold").select("aid", "bid")
     return samples.counterfactual_bids(gold, seed)
 
@@ -124,6 +129,7 @@ def union_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_folds(spark: SparkSession, root: str, seed: int = 2019, salt: str = "folds") -> DataFrame:
+    """Five reproducible folds of exact sizes over the final split's training samples."""
     rows = inputs.training_samples(spark, root).select("aid", "request_day")
     return folds.assign_folds(rows, ["aid", "request_day"], 5, seed, salt)
 

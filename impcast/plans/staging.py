@@ -26,14 +26,17 @@ def read_impressions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_ad_static(spark: SparkSession, root: str) -> DataFrame:
+    """Static ad attributes with lenient integer ids (-1 when unreadable) and integer-text size tokens."""
     return readers.read_ad_static(spark, root)
 
 
 def read_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """User profiles with integer codes (-1 when missing) and comma lists split into token arrays."""
     return readers.read_user_profiles(spark, root)
 
 
 def read_ad_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Ad configurations to forecast, missing integers as -1, with the size as a one-token list."""
     return readers.read_ad_requests(spark, root)
 
 
