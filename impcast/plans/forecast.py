@@ -43,7 +43,7 @@ def holdout_history_values(spark: SparkSession, root: str) -> tuple[DataFrame, f
     """``(aid, H)``: each ad's impressions on its latest day of the holdout
     split's history (days before 17973), and the fallback median of ad-day
     counts over the history's impressions."""
-    hist = inputs.impressions(spark, root).where(F.col("request_day") < inputs.HOLDOUT_DAY - 1)
+    hist = inputs.impressions(spark, root, last_day=inputs.HOLDOUT_LAST_DAY)
     days = ad_day_counts(hist)
     latest = days.groupBy("aid").agg(F.max_by("imp", "request_day").alias("H"))
     return latest, median_of_counts(days, "imp")

@@ -24,9 +24,11 @@ REQUEST_DAY = 17976
 REQUEST_WDAY = 3
 
 
-def impressions(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
-    """Deduplicated impressions with ``request_day`` and local calendar fields."""
-    return readers.enrich_impressions(readers.read_impressions(spark, root), tz)
+def impressions(spark: SparkSession, root: str, tz: str = "UTC", first_day: int | None = None,
+                last_day: int | None = None) -> DataFrame:
+    """Deduplicated impressions with ``request_day`` and local calendar fields,
+    optionally limited to a range of UTC days (pushed down to the scan)."""
+    return readers.enrich_impressions(readers.read_impressions(spark, root, first_day, last_day), tz)
 
 
 def measure_log(spark: SparkSession, root: str, last_day: int | None = None) -> DataFrame:
@@ -36,9 +38,7 @@ def measure_log(spark: SparkSession, root: str, last_day: int | None = None) ->
     Exact medians scan the log several times; reading a narrow deduplicated
     copy avoids repeating the deduplicating shuffle of the raw log each time.
     """
-    log = impressions(spark, root)
-    if last_day is not None:
-        log = log.where(F.col("request_day") <= last_day)
+    log = impressions(spark, root, last_day=last_day)
     return cut_lineage(log.select("aid", "request_day", "bid", "pctr", "quality_ecpm", "totalEcpm"))
 
 
@@ -66,13 +66,13 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
 
 def training_samples(spark: SparkSession, root: str, last_day: int = FINAL_LAST_DAY, tz: str = "UTC") -> DataFrame:
     return samples.training_samples(
-        impressions(spark, root, tz), daily_settings(spark, root, tz), static(spark, root), last_day
+        impressions(spark, root, tz, last_day=last_day), daily_settings(spark, root, tz), static(spark, root), last_day
     )
 
 
 def holdout_samples(spark: SparkSession, root: str, seed: int = 2019, tz: str = "UTC") -> DataFrame:
     return samples.holdout_samples(
-        impressions(spark, root, tz), operations(spark, root, tz), daily_settings(spark, root, tz),
+        impressions(spark, root, tz, HOLDOUT_DAY, HOLDOUT_DAY), operations(spark, root, tz), daily_settings(spark, root, tz),
         static(spark, root), HOLDOUT_DAY, seed,
     )
 

@@ -10,6 +10,7 @@ fit gradient-boosted trees on these columns.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,7 +183,8 @@ def _done(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def bagged_forecast(spark: SparkSession, root: str, seed: int = 2019, out: str | None = None) -> DataFrame:
+def bagged_forecast(spark: SparkSession, root: str, seed: int = 2019, out: str | None = None,
+                    parallel_fits: int = 4) -> DataFrame:
     """The whole forecasting run: the holdout model, then five folds by two
     repeats of boosted trees on the final split.
 
@@ -205,20 +207,26 @@ def bagged_forecast(spark: SparkSession, root: str, seed: int = 2019, out: str |
         score.write.mode("overwrite").parquet(f"{features_path}/score")
     train = spark.read.parquet(f"{features_path}/train")
     score = spark.read.parquet(f"{features_path}/score")
-    for r in range(BAG_REPEATS):
-        folded = folds.assign_folds(train, ["aid", "request_day"], BAG_FOLDS, seed, f"bag{r}")
-        for i in range(BAG_FOLDS):
-            path = f"{out}/models/r{r}_f{i}"
-            if _done(spark, f"{path}/final"):
-                continue
-            model, lo, hi = _fit_log_model(folded.where(F.col("fold") != i), seed + 10 * r + i)
-            oof = _predict_log(model, lo, hi, folded.where(F.col("fold") == i))
-            oof.select("aid", "request_day", "imp", "nn_preds").write.mode("overwrite").parquet(f"{path}/oof")
-            _predict_log(model, lo, hi, score).select("id", "aid", "bid", "nn_preds") \
-                .write.mode("overwrite").parquet(f"{path}/final")
-            s = metrics.smape(spark.read.parquet(f"{path}/oof")
-                              .withColumn("forecast", F.expm1("nn_preds"))).first()
-            log.info("model r%d fold %d: out-of-fold SMAPE %s", r, i, s["smape"])
+    folded = {r: cut_lineage(folds.assign_folds(train, ["aid", "request_day"], BAG_FOLDS, seed, f"bag{r}"), "bag_folds")
+              for r in range(BAG_REPEATS)}
+
+    def fit_one(r: int, i: int) -> None:
+        path = f"{out}/models/r{r}_f{i}"
+        if _done(spark, f"{path}/final"):
+            return
+        model_, lo, hi = _fit_log_model(folded[r].where(F.col("fold") != i), seed + 10 * r + i)
+        oof = _predict_log(model_, lo, hi, folded[r].where(F.col("fold") == i))
+        oof.select("aid", "request_day", "imp", "nn_preds").write.mode("overwrite").parquet(f"{path}/oof")
+        _predict_log(model_, lo, hi, score).select("id", "aid", "bid", "nn_preds") \
+            .write.mode("overwrite").parquet(f"{path}/final")
+        s = metrics.smape(spark.read.parquet(f"{path}/oof").withColumn("forecast", F.expm1("nn_preds"))).first()
+        log.info("model r%d fold %d: out-of-fold SMAPE %s", r, i, s["smape"])
+
+    # The ten fits are independent Spark jobs; submitting several at once lets
+    # their small per-tree stages share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+        for f in [pool.submit(fit_one, r, i) for r in range(BAG_REPEATS) for i in range(BAG_FOLDS)]:
+            f.result()
     oof = spark.read.parquet(f"{out}/models/*/oof").groupBy("aid", "request_day") \
         .agg(F.avg("nn_preds").alias("nn_preds"))
     oof.orderBy("aid", "request_day").write.mode("overwrite").option("header", True).csv(f"{out}/oof_csv")

@@ -104,7 +104,7 @@ def latest_settings(spark: SparkSession, root: str, cutoff_day: int | None = Non
 
 def holdout_eligible_ads(spark: SparkSession, root: str, day: int = inputs.HOLDOUT_DAY, tz: str = "UTC") -> DataFrame:
     """Ads seen on the holdout day with their counts and the flags that decide holdout eligibility."""
-    return samples.holdout_day_ads(inputs.impressions(spark, root, tz), inputs.operations(spark, root, tz), day) \
+    return samples.holdout_day_ads(inputs.impressions(spark, root, tz, day, day), inputs.operations(spark, root, tz), day) \
         .drop("bid")
 
 

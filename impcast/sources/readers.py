@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impcast.functions import parsing as P
-from impcast.functions.calendar import calendar_columns
+from impcast.functions.calendar import SECONDS_PER_DAY, calendar_columns
 from impcast.sources import schemas
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -68,8 +68,21 @@ def clean_impressions(raw: DataFrame) -> DataFrame:
     ).select(*schemas.IMPRESSIONS.fieldNames()).dropDuplicates(["id"])
 
 
-def read_impressions(spark: SparkSession, root: str) -> DataFrame:
-    return clean_impressions(load_table(spark, root, "impressions"))
+def read_impressions(spark: SparkSession, root: str, first_day: int | None = None,
+                     last_day: int | None = None) -> DataFrame:
+    """Deduplicated impressions, optionally only of UTC days ``first_day`` to
+    ``last_day``.
+
+    The day range is applied to the raw rows as a ``request_timestamp`` range,
+    before deduplication (copies share their timestamp), so Parquet skips row
+    groups outside it and the deduplicating shuffle moves only the days asked for.
+    """
+    raw = load_table(spark, root, "impressions")
+    if first_day is not None:
+        raw = raw.where(F.col("request_timestamp") >= F.lit(first_day * SECONDS_PER_DAY))
+    if last_day is not None:
+        raw = raw.where(F.col("request_timestamp") < F.lit((last_day + 1) * SECONDS_PER_DAY))
+    return clean_impressions(raw)
 
 
 def enrich_impressions(imps: DataFrame, tz: str = "UTC") -> DataFrame:
