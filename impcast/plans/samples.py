@@ -172,10 +172,10 @@ FROM ranked GROUP BY aid, request_day
 BUILD_IMPRESSION_LOG_SQL = f"""
 WITH log AS ({LOG_SQL})
 SELECT id, request_timestamp, position, uid, aid, imp_ad_size, bid, pctr, quality_ecpm, totalEcpm, request_day,
-       CAST(isodow(to_timestamp(request_timestamp)) - 1 AS INTEGER) AS wday,
-       CAST(hour(to_timestamp(request_timestamp)) AS INTEGER) AS hour,
-       CAST(minute(to_timestamp(request_timestamp)) AS INTEGER) AS minute,
-       CAST(2 * hour(to_timestamp(request_timestamp)) + minute(to_timestamp(request_timestamp)) // 30 AS INTEGER)
+       CAST(((request_timestamp // 86400) + 3) % 7 AS INTEGER) AS wday,
+       CAST((request_timestamp % 86400) // 3600 AS INTEGER) AS hour,
+       CAST((request_timestamp % 3600) // 60 AS INTEGER) AS minute,
+       CAST(2 * ((request_timestamp % 86400) // 3600) + ((request_timestamp % 3600) // 60) // 30 AS INTEGER)
          AS period_id,
        count(*) OVER (PARTITION BY aid, request_day) AS imp
 FROM log
