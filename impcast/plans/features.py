@@ -19,7 +19,7 @@ from impcast.plans import inputs
 from impcast.plans.samples import (
     ASSIGN_FOLDS_SQL, BUILD_IMPRESSION_LOG_SQL, BUILD_TRAINING_SAMPLES_SQL, LOG_SQL, STATIC_SQL,
 )
-from impcast.runtime import scratch_path
+from impcast.runtime import cut_lineage, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,28 @@ TOP_K_LISTS = [
 def top_k_values(spark: SparkSession, root: str, f1: str = "aid", f2: str = "uid", k: int = 20) -> DataFrame:
     """The ``k`` most frequent ``f2`` values per ``f1`` over the whole log."""
     out = "top_uids" if (f1, f2) == ("aid", "uid") else f"{f1}_{f2}s"
-    return topk.top_k_values(inputs.log_with_static_keys(spark, root), f1, f2, k, out)
+    static_keys = {"good_id", "advertiser"}
+    log_rows = inputs.log_with_static_keys(spark, root) if {f1, f2} & static_keys else inputs.impressions(spark, root)
+    return topk.top_k_values(log_rows, f1, f2, k, out)
+
+
+def top_k_lists(spark: SparkSession, root: str) -> DataFrame:
+    """All eleven top-k lists of the forecaster in long form
+    ``(list_name, key_value, top_values)``, from one narrow copy of the log.
+
+    The log (with product and advertiser keys) is deduplicated and written once;
+    each list then scans only that copy, instead of the raw log eleven times.
+    """
+    cols = ["id", "request_timestamp", "aid", "uid", "good_id", "advertiser", "request_day", "position",
+            "period_id", "wday"]
+    log_rows = cut_lineage(inputs.log_with_static_keys(spark, root).select(*cols), "top_k_log")
+    parts = []
+    for f1, f2, k in TOP_K_LISTS:
+        name = f"{f1}_{f2}s"
+        lists = topk.top_k_values(log_rows, f1, f2, k, "top_values")
+        parts.append(lists.select(F.lit(name).alias("list_name"), F.col(f1).cast("long").alias("key_value"),
+                                  "top_values"))
+    return groups.union_all(parts)
 
 
 def approx_top_k_values(spark: SparkSession, root: str, f1: str = "good_id", f2: str = "position",

@@ -158,3 +158,13 @@ def test_bagged_forecast_resumes(spark, root):
     assert all(math.isfinite(r[3]) for r in first)
     oof = spark.read.option("header", True).csv(f"{out}/oof_csv")
     assert oof.count() == inputs.training_samples(spark, root).count()
+
+
+def test_top_k_lists_agree_with_single_lists(spark, root):
+    lists = features.top_k_lists(spark, root)
+    names = {r.list_name for r in lists.select("list_name").distinct().collect()}
+    assert names == {f"{a}_{b}s" for a, b, _ in features.TOP_K_LISTS}
+    for f1, f2, k in [("aid", "uid", 20), ("good_id", "position", 100)]:
+        single = {r[0]: r[1] for r in features.top_k_values(spark, root, f1, f2, k).collect()}
+        got = {r.key_value: r.top_values for r in lists.where(F.col("list_name") == f"{f1}_{f2}s").collect()}
+        assert got == single
