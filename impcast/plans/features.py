@@ -78,7 +78,7 @@ def top_k_values(spark: SparkSession, root: str, f1: str = "aid", f2: str = "uid
     return topk.top_k_values(log_rows, f1, f2, k, out)
 
 
-def top_k_lists(spark: SparkSession, root: str) -> DataFrame:
+def top_k_lists(spark: SparkSession, root: str, last_day: int | None = None) -> DataFrame:
     """All eleven top-k lists of the forecaster in long form
     ``(list_name, key_value, top_values)``, from one narrow copy of the log.
 
@@ -87,7 +87,7 @@ def top_k_lists(spark: SparkSession, root: str) -> DataFrame:
     """
     cols = ["id", "request_timestamp", "aid", "uid", "good_id", "advertiser", "request_day", "position",
             "period_id", "wday"]
-    log_rows = cut_lineage(inputs.log_with_static_keys(spark, root).select(*cols), "top_k_log")
+    log_rows = cut_lineage(inputs.log_with_static_keys(spark, root, last_day).select(*cols), "top_k_log")
     parts = []
     for f1, f2, k in TOP_K_LISTS:
         name = f"{f1}_{f2}s"
@@ -185,6 +185,18 @@ GROUP_FEATURE_COLUMNS = [f"{k}_size" for k in GROUP_SIZE_KEYS] + [
 ]
 
 
+def attach_top_k_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """One array column per top-k list, joined by the list's key; keys absent
+    from the log get ``['-1']``."""
+    out = rows
+    for f1, f2, _ in TOP_K_LISTS:
+        name = f"{f1}_{f2}s"
+        one = lists.where(F.col("list_name") == name).select(F.col("key_value").alias(f1),
+                                                              F.col("top_values").alias(name))
+        out = topk.attach_top_k(out, one, f1, name)
+    return out
+
+
 def attach_group_features(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Join every group feature to ``rows`` by its key (pivoted once per key)."""
     out = rows

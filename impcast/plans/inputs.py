@@ -77,11 +77,11 @@ def holdout_samples(spark: SparkSession, root: str, seed: int = 2019, tz: str =
     )
 
 
-def log_with_static_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated impressions with ``good_id`` and ``advertiser`` of their ad
-    (-1 when the ad has no static row)."""
+def log_with_static_keys(spark: SparkSession, root: str, last_day: int | None = None) -> DataFrame:
+    """Deduplicated impressions (up to ``last_day`` when given) with ``good_id``
+    and ``advertiser`` of their ad (-1 when the ad has no static row)."""
     keys = static(spark, root).select("aid", "good_id", "advertiser")
-    log = impressions(spark, root)
+    log = impressions(spark, root, last_day=last_day)
     joined = log.join(keys, "aid", "left")
     return joined.select(
         *log.columns,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from impcast.functions import parsing as P
 from impcast.functions.calendar import weekday_of_day
 from impcast.operators import folds, history, metrics, models, target_stats
-from impcast.plans import features, inputs
+from impcast.plans import embeddings, features, inputs
 from impcast.runtime import cut_lineage, scratch_path
 
 log = logging.getLogger(__name__)
@@ -78,8 +78,8 @@ def split_features(
     table = features.group_feature_table(train, score)
     train_f = _settings_columns(features.attach_group_features(train_f, table))
     score_f = _settings_columns(features.attach_group_features(score_f, table))
-    keep_train = ["aid", "request_day", "imp", "bid"] + FEATURE_COLUMNS
-    keep_score = list(dict.fromkeys(score_keys + FEATURE_COLUMNS))
+    keep_train = ["aid", "request_day", "imp", "bid", "good_id", "advertiser"] + FEATURE_COLUMNS
+    keep_score = list(dict.fromkeys(score_keys + ["good_id", "advertiser"] + FEATURE_COLUMNS))
     return cut_lineage(train_f.select(*keep_train)), cut_lineage(score_f.select(*keep_score))
 
 
@@ -92,15 +92,42 @@ def request_rows(spark: SparkSession, root: str) -> DataFrame:
     return inputs.requests(spark, root).withColumn("wday", F.lit(inputs.REQUEST_WDAY))
 
 
-def build_model_features(spark: SparkSession, root: str, seed: int = 2019) -> DataFrame:
-    """Every tabular model feature for the final split's training samples, the
-    holdout rows (holdout split) and the requests (final split), stacked with
-    ``row_kind`` and their own keys."""
+LIST_COLUMNS = [f"{a}_{b}s" for a, b, _ in features.TOP_K_LISTS]
+VECTOR_COLUMNS = [f"seq_{f}" for f in embeddings.SEQUENCE_KEYS] + [f"graph_{i}" for i in embeddings.GRAPH_ITEMS]
+
+
+def _with_lists_and_vectors(rows: DataFrame, keys: list[str], lists: DataFrame, tables, mask_rate: float,
+                            seed: int) -> DataFrame:
+    out = features.attach_top_k_lists(rows, lists)
+    if tables is not None:
+        lookup = rows.select(*dict.fromkeys(keys + ["aid", "good_id", "advertiser"]))
+        vectors = embeddings.attach_vectors(lookup, keys, tables, mask_rate, seed)
+        out = out.join(vectors, keys, "left")
+    return out
+
+
+def build_model_features(spark: SparkSession, root: str, seed: int = 2019, with_embeddings: bool = True) -> DataFrame:
+    """Every model feature for the final split's training samples, the holdout
+    rows (holdout split: nothing from day 17973 on) and the requests (final
+    split), stacked with ``row_kind`` and their own keys.
+
+    Columns: the numeric features of :data:`FEATURE_COLUMNS`, the eleven top-k
+    lists and, unless ``with_embeddings`` is false, the five learned vectors
+    (blanked at random for 5% of training cells, never for rows to score).
+    """
     train, reqs = split_features(spark, root, inputs.FINAL_LAST_DAY, request_rows(spark, root), ["id", "aid", "bid"],
                                  seed)
     _, hold = split_features(spark, root, inputs.HOLDOUT_LAST_DAY, holdout_rows(spark, root, seed),
                              ["aid", "variant", "bid"], seed)
-    cols = ["row_kind", "aid", "request_day", "variant", "id", "bid"] + FEATURE_COLUMNS
+    final_lists = features.top_k_lists(spark, root, inputs.FINAL_LAST_DAY)
+    hold_lists = features.top_k_lists(spark, root, inputs.HOLDOUT_LAST_DAY)
+    final_tables = embeddings.embedding_tables(spark, root, seed, inputs.FINAL_LAST_DAY) if with_embeddings else None
+    hold_tables = embeddings.embedding_tables(spark, root, seed, inputs.HOLDOUT_LAST_DAY) if with_embeddings else None
+    train = _with_lists_and_vectors(train, ["aid", "request_day"], final_lists, final_tables, 0.05, seed)
+    reqs = _with_lists_and_vectors(reqs, ["id"], final_lists, final_tables, 0.0, seed)
+    hold = _with_lists_and_vectors(hold, ["aid", "variant"], hold_lists, hold_tables, 0.0, seed)
+    cols = (["row_kind", "aid", "request_day", "variant", "id", "bid"] + FEATURE_COLUMNS + LIST_COLUMNS
+            + (VECTOR_COLUMNS if with_embeddings else []))
     parts = [
         train.withColumn("row_kind", F.lit("train")),
         hold.withColumn("row_kind", F.lit("holdout")),
@@ -117,8 +144,9 @@ def build_model_features(spark: SparkSession, root: str, seed: int = 2019) -> Da
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
-    """One standardised feature vector per row of :func:`build_model_features`."""
-    table = build_model_features(spark, root)
+    """One standardised vector per row of :func:`build_model_features` from its
+    numeric features."""
+    table = build_model_features(spark, root, with_embeddings=False)
     out = models.assemble(table, FEATURE_COLUMNS)
     return models.features_array(out).select("row_kind", "aid", "request_day", "variant", "id", "features")
 
