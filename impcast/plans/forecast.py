@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impcast.functions.quantiles import median_of_counts
-from impcast.operators import history, metrics
+from impcast.operators import metrics
 from impcast.operators.log import ad_day_counts
 from impcast.plans import features, inputs
 from impcast.plans.samples import BUILD_TRAINING_SAMPLES_SQL, HOLDOUT_SAMPLES_SQL, LOG_SQL, training_samples_sql

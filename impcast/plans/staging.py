@@ -159,15 +159,6 @@ def staged_requests(raw: DataFrame) -> DataFrame:
     return readers.clean_ad_requests(raw.where(ok))
 
 
-STAGE_COUNTS_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("rows_read", T.LongType()),
-    T.StructField("rows_duplicate", T.LongType()),
-    T.StructField("rows_rejected", T.LongType()),
-    T.StructField("rows_staged", T.LongType()),
-])
-
-
 def stage_raw_inputs(spark: SparkSession, root: str, out: str | None = None, tz: str = "UTC") -> DataFrame:
     """Write typed staged copies of the five tables and a rejects table under
     ``out`` (a fresh folder under the checkpoint root by default).

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from impcast.plans import embeddings, encoding, features, inputs, model, samples, staging
+from impcast.plans import embeddings, encoding, features, inputs, model, staging
 from impcast.streaming import jobs as streams
 
 
