@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from impcast.functions import parsing as P
 from impcast.functions.calendar import calendar_columns
@@ -69,6 +71,15 @@ def deduplicated_impressions(stream: DataFrame, lateness: str = LATENESS) -> Dat
     )
 
 
+def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The sink table, or an empty table of its schema when no batch has
+    written yet (an empty input)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+
+
 def _write_batch(path: str, partition_by: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -91,12 +102,12 @@ def stream_impression_log(spark: SparkSession, root: str, out: str | None = None
     query = (enriched.writeStream.foreachBatch(_write_batch(out, ["request_day"]))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return read_impression_log(spark, out)
+    return read_impression_log(spark, out, enriched.schema)
 
 
-def read_impression_log(spark: SparkSession, path: str) -> DataFrame:
+def read_impression_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The streamed log; a repeated id (only possible across the watermark) is kept once."""
-    t = spark.read.parquet(path)
+    t = _read_sink(spark, path, schema) if schema is not None else spark.read.parquet(path)
     return t.dropDuplicates(["id"]).select(*LOG_COLUMNS)
 
 
@@ -122,7 +133,7 @@ def stream_ad_day_counts(spark: SparkSession, root: str, out: str | None = None,
     query = (per_bid.writeStream.outputMode("update").foreachBatch(_write_batch(out, []))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return read_ad_day_counts(spark, out)
+    return read_ad_day_counts(spark, out, per_bid.schema)
 
 
 def _latest_rows(t: DataFrame, keys: list[str]) -> DataFrame:
@@ -131,8 +142,10 @@ def _latest_rows(t: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def read_ad_day_counts(spark: SparkSession, path: str) -> DataFrame:
-    per_bid = _latest_rows(spark.read.parquet(path), ["aid", "request_day", "bid"])
+def read_ad_day_counts(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Ad-day totals from the per-bid sink rows of the latest batch per key."""
+    t = _read_sink(spark, path, schema) if schema is not None else spark.read.parquet(path)
+    per_bid = _latest_rows(t, ["aid", "request_day", "bid"])
     return per_bid.groupBy("aid", "request_day").agg(
         F.sum("n").alias("imp"),
         (F.sum(F.col("bid") * F.col("n")) / F.sum(F.when(F.col("bid").isNotNull(), F.col("n")))).alias("bid"),
@@ -167,7 +180,7 @@ def stream_latest_settings(spark: SparkSession, root: str, out: str | None = Non
           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q1)
     _run(q2)
-    return _latest_rows(spark.read.parquet(out), ["aid"]).select(
+    return _latest_rows(_read_sink(spark, out, per_ad.schema), ["aid"]).select(
         "aid", "crowd_direction", "delivery_periods", "last_seq", "n_lines"
     )
 

@@ -168,3 +168,37 @@ def test_top_k_lists_agree_with_single_lists(spark, root):
         single = {r[0]: r[1] for r in features.top_k_values(spark, root, f1, f2, k).collect()}
         got = {r.key_value: r.top_values for r in lists.where(F.col("list_name") == f"{f1}_{f2}s").collect()}
         assert got == single
+
+
+def test_stream_counts_late_and_repeated_rows(spark):
+    # Made-up impressions arriving in two files: the second brings a row one
+    # day late and a repeat of an id from the first.
+    import os
+    import time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from impcast.sources import schemas
+
+    root = tempfile.mkdtemp(prefix="stream-src-")
+    folder = os.path.join(root, "impressions.parquet")
+    day = 17970 * 86400
+    first = [(1, day + 100, 1, 7, 5, 1, 10.0, 0.1, 1.0, 2.0), (2, day + 200, 1, 8, 5, 1, 20.0, None, 1.0, 2.0),
+             (3, day + 86400 + 50, 1, 7, 5, 1, 10.0, 0.1, 1.0, 2.0)]
+    second = [(4, day + 300, 2, 9, 5, 1, 10.0, 0.2, 1.0, 2.0), (2, day + 200, 1, 8, 5, 1, 20.0, None, 1.0, 2.0)]
+    os.makedirs(folder)
+    arrow_schema = pa.schema([(f.name, pa.int64() if f.dataType.simpleString() == "bigint" else pa.float64())
+                              for f in schemas.IMPRESSIONS.fields])
+    for i, rows in enumerate([first, second]):
+        table = pa.Table.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], schema=arrow_schema)
+        pq.write_table(table, os.path.join(folder, f"part-{i}.parquet"))
+        time.sleep(1.1)
+    out, ckpt = tempfile.mkdtemp(prefix="sink-"), tempfile.mkdtemp(prefix="ckpt-")
+    got = {(r.aid, r.request_day): r for r in streams.stream_ad_day_counts(spark, root, out, ckpt).collect()}
+    d0 = got[(5, 17970)]
+    assert (d0.imp, d0.bid, d0.bid_unique, d0.first_ts, d0.last_ts) == (3, 40.0 / 3, 2, day + 100, day + 300)
+    assert got[(5, 17971)].imp == 1
+    log = {r.id: r for r in streams.stream_impression_log(spark, root, tempfile.mkdtemp(prefix="log-"),
+                                                          tempfile.mkdtemp(prefix="ckpt-")).collect()}
+    assert sorted(log) == [1, 2, 3, 4] and log[4].request_day == 17970
