@@ -134,6 +134,10 @@ def test_fit_regressor_beats_constant_median(spark, root):
     assert np.isfinite(fitted["fitted"]).all()
     y = fitted["label_scaled"].to_numpy()
     assert np.mean(np.abs(fitted["fitted"] - y)) < np.mean(np.abs(np.median(y) - y))
+    again = model.fit_regressor(spark, root, model_path=tempfile.mkdtemp(prefix="model-")).toPandas()
+    key = ["aid", "request_day"]
+    merged = fitted.merge(again, on=key, suffixes=("", "_again"))
+    assert len(merged) == len(fitted) and np.allclose(merged["fitted"], merged["fitted_again"])
 
 
 def _smape(y, p):
