@@ -130,7 +130,9 @@ def training_folds(spark: SparkSession, root: str, seed: int = 2019, salt: str =
 
 def oof_target_stats(spark: SparkSession, root: str, seed: int = 2019) -> DataFrame:
     """Out-of-fold statistics of ``imp`` per ad, product and advertiser."""
-    rows = training_folds(spark, root, seed).select("aid", "request_day", "fold", "good_id", "advertiser", "imp")
+    # Read by three statistics and three joins, so it is materialised once.
+    rows = cut_lineage(training_folds(spark, root, seed)
+                       .select("aid", "request_day", "fold", "good_id", "advertiser", "imp"), "folds")
     out = rows
     for key in target_stats.TARGET_KEYS:
         stats = target_stats.oof_target_stats(rows, key)
@@ -141,7 +143,7 @@ def oof_target_stats(spark: SparkSession, root: str, seed: int = 2019) -> DataFr
 def full_target_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of ``imp`` over all training samples per ad, product and
     advertiser, attached to each request."""
-    train = inputs.training_samples(spark, root)
+    train = cut_lineage(inputs.training_samples(spark, root).select("aid", "good_id", "advertiser", "imp"), "samples")
     out = inputs.requests(spark, root).select("id", "aid", "good_id", "advertiser")
     for key in target_stats.TARGET_KEYS:
         out = target_stats.attach_full_target_stats(out, target_stats.full_target_stats(train, key), key)
@@ -214,7 +216,7 @@ def group_features(spark: SparkSession, root: str) -> DataFrame:
     The population is every training sample plus the distinct request
     configurations, so bid variants of one configuration count once.
     """
-    return group_feature_table(inputs.training_samples(spark, root), inputs.requests(spark, root))
+    return group_feature_table(cut_lineage(inputs.training_samples(spark, root), "samples"), inputs.requests(spark, root))
 
 
 def log_group_features(spark: SparkSession, root: str) -> DataFrame:
