@@ -31,7 +31,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 
 #: Rows that one task ranks together.
-CELL_ROWS = 20_000
+CELL_ROWS = 1_000
 
 
 def word_count(text: Column) -> Column:
