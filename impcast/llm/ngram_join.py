@@ -31,7 +31,7 @@ from impcast.runtime import cut_lineage
 CELL_BITS = 20
 _BLOCK = 1 << 16
 
-#: Most shared shingles that a prefix may ask for, and what verifying a pair costs in postings read.
+#: Most shared shingles that a prefix may ask for (below 8), and what verifying a pair costs in postings read.
 MOST_SHARED = 6
 VERIFY_COST = 20
 
@@ -159,38 +159,53 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         partial(_signatures, n=n, percent=percent, frequencies=frequencies),
         "doc_id long, size long, key binary, shared int, prefix array<long>",
     ), "signatures")
-    sets = rows.where("key is not null and doc_id is not null").groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("shared").alias("shared"),
-        F.first("prefix").alias("prefix"),
+    sets = cut_lineage(
+        rows.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("id")), "sets"
+    )
+    first_rows = rows.join(sets.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
+    if _repeats(rows):
+        first_rows = first_rows.dropDuplicates(["doc_id"])
+    # Size and shingles to share travel as one number, which makes the many postings smaller.
+    postings = first_rows.select(
+        F.col("doc_id").alias("id"), (F.col("size") * 8 + F.col("shared")).alias("info"), F.explode("prefix").alias("shingle")
+    )
+    met = postings.groupBy("shingle").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("sets"), F.min(F.col("info") % 8).alias("least")
+    )
+    postings = cut_lineage(postings.join(met.where("sets > 1").drop("sets"), "shingle"), "postings")
+    # A set can only be similar to another if it meets others often enough.
+    able = postings.groupBy("id").agg(F.count("*").alias("met"), F.least(F.min("least"), F.first(F.col("info") % 8)).alias("asked"))
+    able = cut_lineage(able.where("met >= asked").select("id"), "able")
+    postings = postings.join(able, "id", "left_semi")
+    whole = docs.join(able, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(
+        partial(_whole_sets, n=n), "id long, shingles array<long>"
     )
-    sets = cut_lineage(sets, "sets")
-    postings = sets.select("id", "size", "shared", F.explode("prefix").alias("shingle"))
-    met = postings.groupBy("shingle").agg(F.min("id").alias("first_id"), F.count("*").alias("sets")).where("sets > 1")
-    postings = cut_lineage(postings.join(met.drop("sets"), "shingle"), "postings")
-    wanted = postings.select(F.col("id").alias("doc_id")).distinct()
-    whole = docs.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_whole_sets, n=n), "id long, shingles array<long>")
     whole = cut_lineage(whole.dropDuplicates(["id"]) if _repeats(rows) else whole, "whole-sets")
 
-    nearest = postings.where("id <> first_id").groupBy("id", "first_id").count().groupBy("id").agg(
-        F.max_by("first_id", F.struct("count", -F.col("first_id"))).alias("b")
+    nearest = postings.where("id <> first_id").groupBy("id", "first_id").agg(
+        F.count("*").alias("met"), F.first(F.col("info") % 8).alias("asked")
     )
-    links = cut_lineage(_verified(nearest.withColumnRenamed("id", "a"), whole, percent), "near-links")
+    nearest = nearest.where("met >= asked").groupBy(F.col("id").alias("a")).agg(
+        F.max_by("first_id", F.struct("met", -F.col("first_id"))).alias("b")
+    )
+    links = cut_lineage(_verified(cut_lineage(nearest, "nearest"), whole, percent), "near-links")
     roots = connected_components(links)
 
     grouped = postings.join(roots, postings["id"] == roots["node"], "left").select(
-        "shingle", "id", "size", "shared", F.coalesce("root", "id").alias("root")
+        "shingle", "id", "info", F.coalesce("root", "id").alias("root")
     )
     open_shingles = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     grouped = cut_lineage(grouped.join(open_shingles.select("shingle"), "shingle", "left_semi"), "open-postings")
-    other = grouped.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "shared", "root")])
+    other = grouped.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "info", "root")])
+    size, other_size = F.floor(F.col("info") / 8), F.floor(F.col("other_info") / 8)
     crossing = grouped.join(other, "shingle").where(
-        (F.col("root") < F.col("other_root"))
-        & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+        (F.col("root") < F.col("other_root")) & (F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent)
     )
     crossing = crossing.groupBy(F.col("id").alias("a"), F.col("other_id").alias("b")).agg(
-        F.count("*").alias("met"), F.first(F.least("shared", "other_shared")).alias("asked")
-    ).where("met >= asked")
-    links = links.unionByName(_verified(crossing.select("a", "b"), whole, percent))
+        F.count("*").alias("met"), F.first(F.least(F.col("info") % 8, F.col("other_info") % 8)).alias("asked")
+    )
+    crossing = cut_lineage(crossing.where("met >= asked").select("a", "b"), "crossing")
+    links = links.unionByName(_verified(crossing, whole, percent))
     roots = connected_components(links)
 
     groups = sets.join(roots, sets["id"] == roots["node"], "left").select("key", F.coalesce("root", "id").alias("root"))
