@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impcast.llm.text import lower_ascii, mix, pieces, prefix_sums, read_documents, span_hashes, words
+from impcast.llm.text import mix, pieces, prefix_sums, read_documents, span_hashes, words
 
 SHINGLE = 3
 WINDOW = 3
@@ -61,7 +61,7 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    for first, data, offsets in pieces(lower_ascii(texts)):
+    for first, data, offsets in pieces(texts):
         starts, ends, rows = words(data, offsets)
         if len(starts):
             yield first, rows, span_hashes(prefix_sums(data), starts, ends), starts - offsets[rows], ends - offsets[rows]

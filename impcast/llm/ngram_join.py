@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impcast.llm.components import connected_components
-from impcast.llm.text import fresh_name, lower_ascii, mix, pieces, prefix_sums, read_documents, span_hashes, words
+from impcast.llm.text import fresh_name, mix, pieces, prefix_sums, read_documents, span_hashes, words
 from impcast.runtime import cut_lineage
 
 #: Counters of the frequency sketch (4 MB in all), however many shingles there are.
@@ -39,7 +39,7 @@ VERIFY_COST = 20
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row and sorted distinct shingle hashes of each text; with fewer than n
     words the whole text is one shingle, and texts without words are left out."""
-    for first, data, offsets in pieces(lower_ascii(texts)):
+    for first, data, offsets in pieces(texts):
         starts, ends, rows = words(data, offsets)
         if not len(rows):
             continue
@@ -67,9 +67,11 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << CELL_BITS, np.int64)
     for batch in batches:
-        found = [s for _, s in shingle_sets(batch["text"], n)]
-        if found:
-            counts += np.bincount(_cells(np.concatenate(found)), minlength=len(counts))
+        for at in range(0, batch.num_rows, 1000):
+            found = [s for _, s in shingle_sets(batch["text"].slice(at, 1000), n)]
+            if found:
+                cells, times = np.unique(_cells(np.concatenate(found)), return_counts=True)
+                counts[cells] += times
     blocks = counts.astype(np.int32).reshape(-1, _BLOCK)
     yield pa.RecordBatch.from_arrays(
         [pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impcast.llm.text import fresh_name, id_remainder, lower_ascii, mix, pieces, prefix_sums, read_documents, span_hashes
+from impcast.llm.text import fresh_name, id_remainder, mix, pieces, prefix_sums, read_documents, span_hashes
 
 #: Weights of the model, one for each hash value.
 FEATURE_BITS = 18
@@ -64,7 +64,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         numbers, counts = [], []
-        for first, data, offsets in pieces(lower_ascii(batch["text"])):
+        for first, data, offsets in pieces(batch["text"]):
             features, rows = _features(data, offsets)
             order = np.argsort(rows, kind="stable")
             ends = np.searchsorted(rows[order], np.arange(len(offsets)))
@@ -119,7 +119,7 @@ def _score(batches: Iterator[pa.RecordBatch], weights: bytes, text: str, name: s
     w = np.frombuffer(weights, np.float32).astype(float)
     for batch in batches:
         sums = np.zeros(batch.num_rows)
-        for first, data, offsets in pieces(lower_ascii(batch[text])):
+        for first, data, offsets in pieces(batch[text]):
             features, rows = _features(data, offsets)
             n = len(offsets) - 1
             sums[first : first + n] = np.bincount(rows, w[features], n) / np.sqrt(np.maximum(1, np.bincount(rows, minlength=n)))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text hashed at once; the work arrays take some 60 bytes per byte of text.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
+_PIECE_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
@@ -63,12 +64,22 @@ def lower_ascii(texts: pa.Array) -> pa.Array:
     return pc.ascii_lower(pc.fill_null(texts, ""))
 
 
-def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text array between rows into pieces of about ``size`` bytes.
+def pieces(
+    texts: pa.Array, size: int = PIECE_BYTES, lower: bool = True
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a text array between rows into pieces of at most ``size`` bytes.
 
     Yields the index of the first row, the piece's bytes, and the offsets at
     which its rows begin and the last one ends. A longer text is a piece alone.
+    A-Z are lower-cased unless told otherwise, and nulls are empty.
     """
+    for at in range(0, len(texts), _PIECE_ROWS):
+        part = texts.slice(at, _PIECE_ROWS)
+        for row, data, offsets in _cut(lower_ascii(part) if lower else pc.fill_null(part, ""), size):
+            yield at + row, data, offsets
+
+
+def _cut(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
