@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impcast.llm.text import lower_ascii, mix, pieces, prefix_sums, read_documents, span_hashes, words
+from impcast.llm.counting import ASK_SCHEMA, answer, ask, pack_keys, take_totals, unpack_keys
+from impcast.llm.text import mix, pieces, prefix_sums, read_documents, span_hashes, words
 
 #: Bytes of text that one task scores together.
 SHARD_BYTES = 16_000_000
@@ -54,7 +55,7 @@ def _held_out(doc_ids: pa.Array, folds: int) -> np.ndarray:
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, token hashes and their rows for pieces of texts; each text ends with _END."""
-    for first, data, offsets in pieces(lower_ascii(texts)):
+    for first, data, offsets in pieces(texts):
         starts, ends, rows = words(data, offsets)
         n = len(offsets) - 1
         tokens = np.full(len(starts) + n, _END)
@@ -62,12 +63,6 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, tokens, np.repeat(np.arange(n), np.bincount(rows, minlength=n) + 1)
 
 
-def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket's part of sorted keys begins and the last one ends."""
-    firsts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-    return np.append(np.searchsorted(keys, firsts), len(keys))
-
-
 def _measure(batches: Iterator[pa.RecordBatch], folds: int, buckets: int) -> Iterator[pa.RecordBatch]:
     known, tokens, size = np.zeros(0, np.uint64), 0, 0
     for batch in batches:
@@ -79,8 +74,7 @@ def _measure(batches: Iterator[pa.RecordBatch], folds: int, buckets: int) -> Ite
             found.append(np.unique(hashes))
         known = np.unique(np.concatenate(found))
         size += batch["text"].nbytes
-    at = _bucket_bounds(known, buckets)
-    parts = [known[a:b].tobytes() for a, b in zip(at, at[1:])]
+    parts = pack_keys(known, buckets)
     first_only = lambda x: pa.array([x] + [0] * (buckets - 1), pa.int64())
     yield pa.RecordBatch.from_arrays(
         [pa.array(range(buckets), pa.int32()), pa.array(parts, pa.binary()), first_only(tokens), first_only(size)],
@@ -88,12 +82,8 @@ def _measure(batches: Iterator[pa.RecordBatch], folds: int, buckets: int) -> Ite
     )
 
 
-def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in column]
-
-
 def _distinct(parts: pa.Table) -> pa.Table:
-    n = len(np.unique(np.concatenate(_arrays(parts["keys"], np.uint64))))
+    n = len(np.unique(np.concatenate([unpack_keys(x) for x in parts["keys"]])))
     sums = [sum(parts[c].to_pylist()) for c in ("tokens", "size")]
     return pa.table({"distinct": [n], "tokens": [sums[0]], "size": [sums[1]]})
 
@@ -137,33 +127,13 @@ def _read_shard(docs: pa.Table, folds: int) -> _Shard:
 
 def _ask(docs: pa.Table, folds: int, buckets: int) -> pa.Table:
     shard = _read_shard(docs, folds)
-    at = _bucket_bounds(shard.keys, buckets)
-    cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
-    return pa.table({
-        "bucket": pa.array(range(buckets), pa.int32()), "shard": pa.array([docs["shard"][0].as_py()] * buckets, pa.int32()),
-        "keys": cut(shard.keys), "counts": cut(shard.counts.astype(np.int32)),
-    })
-
+    return ask(docs["shard"][0].as_py(), shard.keys, shard.counts, buckets)
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """Sums over all shards, for those n-grams that other shards have too."""
-    keys, counts = _arrays(asked["keys"], np.uint64), _arrays(asked["counts"], np.int32)
-    known, places = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(places, np.concatenate(counts), len(known)).astype(np.int64)
-    at, out = 0, ([], [])
-    for own, n in zip(keys, counts):
-        total = totals[places[at : at + len(own)]]
-        at += len(own)
-        out[0].append(own[total != n].tobytes())
-        out[1].append(total[total != n].tobytes())
-    return pa.table({"shard": asked["shard"], "keys": pa.array(out[0], pa.binary()), "counts": pa.array(out[1], pa.binary())})
 
-
-def _score(docs: pa.Table, answers: pa.Table, folds: int, size: CorpusSize) -> pa.Table:
+def _score(docs: pa.Table, answers: pa.Table, folds: int, buckets: int, size: CorpusSize) -> pa.Table:
     shard = _read_shard(docs, folds)
-    for keys, counts in zip(_arrays(answers["keys"], np.uint64), _arrays(answers["counts"], np.int64)):
-        shard.counts[np.searchsorted(shard.keys, keys)] = counts
-    count, follows, seen = (shard.counts[x].astype(float) for x in (shard.word, shard.pair, shard.state))
+    totals = take_totals(shard.keys, shard.counts, answers, buckets)
+    count, follows, seen = (totals[x].astype(float) for x in (shard.word, shard.pair, shard.state))
     total = max(1, size.tokens)
     root = np.where(count > 0, count - DISCOUNT, max(1, DISCOUNT * size.distinct)) / total
     arc = FOLLOWER_SHARE * follows / np.maximum(1, seen) + (1 - FOLLOWER_SHARE) * root
@@ -191,12 +161,10 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     size = corpus_size(docs, folds)
     shards = 1 + size.text_bytes // SHARD_BYTES
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)).cast("int")).groupBy("shard")
-    asked = dealt.applyInArrow(
-        lambda texts: _ask(texts, folds, 16 + 2 * shards), "bucket int, shard int, keys binary, counts binary"
-    )
-    answers = asked.groupBy("bucket").applyInArrow(_answer, "shard int, keys binary, counts binary")
+    buckets = 16 + 2 * shards
+    answers = answer(dealt.applyInArrow(lambda texts: _ask(texts, folds, buckets), ASK_SCHEMA))
     return dealt.cogroup(answers.groupBy("shard")).applyInArrow(
-        lambda texts, found: _score(texts, found, folds, size),
+        lambda texts, found: _score(texts, found, folds, buckets, size),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 
