@@ -77,9 +77,9 @@ def encode(a: Column) -> Column:
 
 def decode(fingerprint: Column) -> Column:
     """The sketch that ``encode`` wrote."""
-    digits = F.hex(F.unbase64(fingerprint))
-    at = F.sequence(F.lit(0), F.length(digits) / (HASH_BITS // 4) - 1)
-    found = F.transform(at, lambda i: F.conv(F.substr(digits, (i * (HASH_BITS // 4) + 1).cast("int"), F.lit(HASH_BITS // 4)), 16, 10).cast("bigint"))
+    digits, width = F.hex(F.unbase64(fingerprint)), HASH_BITS // 4
+    at = F.sequence(F.lit(0), (F.length(digits) / width).cast("int") - 1)
+    found = F.transform(at, lambda i: F.conv(F.substr(digits, i * width + 1, F.lit(width)), 16, 10).cast("bigint"))
     return F.when(F.length(digits) > 0, found).otherwise(F.array().cast("array<bigint>"))
 
 

@@ -140,8 +140,9 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Record
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    # Only sets that a pair asks for are moved.
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")).join(pairs.select("a").distinct(), "a", "left_semi")
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")).join(pairs.select("b").distinct(), "b", "left_semi")
     both = pairs.join(left, "a").join(right, "b")
     both = both.select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"), F.size(F.array_intersect("of_a", "of_b")).alias("common"))
     return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
@@ -184,11 +185,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
     whole = cut_lineage(whole.dropDuplicates(["id"]) if _repeats(rows) else whole, "whole-sets")
 
-    nearest = postings.where("id <> first_id").groupBy("id", "first_id").agg(
-        F.count("*").alias("met"), F.first(F.col("info") % 8).alias("asked")
-    )
-    nearest = nearest.where("met >= asked").groupBy(F.col("id").alias("a")).agg(
-        F.max_by("first_id", F.struct("met", -F.col("first_id"))).alias("b")
+    nearest = postings.where("id <> first_id").groupBy(F.col("id").alias("a"), "first_id").count().groupBy("a").agg(
+        F.max_by("first_id", F.struct("count", -F.col("first_id"))).alias("b")
     )
     links = cut_lineage(_verified(cut_lineage(nearest, "nearest"), whole, percent), "near-links")
     roots = connected_components(links)
