@@ -339,7 +339,7 @@ SELECT aid, request_day, row_number() OVER (ORDER BY h, aid, request_day) - 1 AS
 
 ASSIGN_FOLDS_SQL = f"""
 WITH r AS ({_rank_sql(2019, 'folds')})
-SELECT aid, request_day, CAST(least(floor(rank / greatest(n // 5, 1)), 4) AS INTEGER) AS fold FROM r
+SELECT aid, request_day, CASE WHEN n < 5 THEN 4 ELSE CAST(least(floor(rank / (n // 5)), 4) AS INTEGER) END AS fold FROM r
 """
 
 SHUFFLE_SHARDS_SQL = f"""

@@ -90,6 +90,7 @@ def test_quantile_normalize_matches_brute_force(spark, root):
         refs = np.linspace(0, 1, m)
         q = np.percentile(v, refs * 100)
         want = 0.5 * (np.interp(v, q, refs) - np.interp(-v, -q[::-1], -refs[::-1]))
+        want = np.where(v <= q[0], 0.0, np.where(v >= q[-1], 1.0, want))
         assert np.allclose(got[c].to_numpy(), want, atol=1e-9)
         a = approx[c].to_numpy()
         assert np.all(np.abs(a - want) <= 0.01) and a.min() >= 0 and a.max() <= 1

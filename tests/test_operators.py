@@ -210,6 +210,7 @@ def test_quantile_normalisation_matches_numpy(spark):
     mapped = np.array([r.x for r in encoding.apply_knots(df, {"x": knots}).collect()])
     refs = np.linspace(0, 1, 1000)
     expect = 0.5 * (np.interp(values, np_knots, refs) - np.interp(-values, -np_knots[::-1], -refs[::-1]))
+    expect = np.where(values <= np_knots[0], 0.0, np.where(values >= np_knots[-1], 1.0, expect))
     assert np.allclose(mapped, expect)
     assert mapped.min() == 0.0 and mapped.max() == 1.0
 
@@ -299,3 +300,16 @@ def test_word2vec_vectors_are_complete_and_finite(spark):
         return float(vecs[p] @ vecs[q] / np.linalg.norm(vecs[p]) / np.linalg.norm(vecs[q]))
 
     assert cos("a", "b") > cos("a", "y")
+
+
+def test_quantile_ends_are_exact_where_values_tie(spark):
+    from impcast.operators.encoding import apply_knots
+
+    df = spark.createDataFrame([(x,) for x in (1.0, 1.0, 1.0, 2.0, 5.0, 5.0)], "x double")
+    got = apply_knots(df, {"x": [1.0, 1.0, 1.0, 2.0, 5.0, 5.0]}).toPandas()["x"].round(6).tolist()
+    assert got == [0.0, 0.0, 0.0, 0.6, 1.0, 1.0]
+
+
+def test_fewer_rows_than_folds_go_to_the_last_fold(spark):
+    rows = spark.range(3).withColumnRenamed("id", "a")
+    assert [r["fold"] for r in folds.assign_folds(rows, ["a"], 5).collect()] == [4, 4, 4]
