@@ -9,23 +9,25 @@ shingles a candidate needs before it is verified on the whole sets.
 
 Equal sets are joined once. Large groups of near copies are not compared pair
 by pair: each set is first verified against the one it shares most with, and
-afterwards only pairs from different groups are looked for. No link that could
-change a group is lost.
+afterwards only pairs from different groups are looked for. Pairs that a parity
+sketch of both sets proves too different are never made, and only texts of the
+pairs that remain are moved. No link that could change a group is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impcast.llm.components import connected_components
 from impcast.llm.text import fresh_name, mix, pieces, prefix_sums, read_documents, span_hashes, words
-from impcast.runtime import cut_lineage
+from impcast.runtime import bounded_count, cut_lineage
 
 #: Counters of the frequency sketch (4 MB in all), however many shingles there are.
 CELL_BITS = 20
@@ -35,6 +37,12 @@ _BLOCK = 1 << 16
 MOST_SHARED = 6
 VERIFY_COST = 20
 
+#: 64-bit words of a set's parity sketch: bit k tells whether an odd number of its shingles fall to k.
+PARITY = [f"parity{i}" for i in range(4)]
+
+#: Most document ids that are broadcast (some 30 MB); more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
+
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row and sorted distinct shingle hashes of each text; with fewer than n
@@ -114,38 +122,58 @@ def _signatures(
     for batch in batches:
         sizes, keys = np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows
         shared, prefixes = np.zeros(batch.num_rows, np.int32), [None] * batch.num_rows
+        parity = np.zeros((batch.num_rows, len(PARITY)), np.int64)
         for row, s in shingle_sets(batch["text"], n):
             sizes[row] = len(s)
             keys[row] = np.array([s.sum(), mix(s ^ np.uint64(len(s))).sum()], np.uint64).tobytes()
             shared[row], prefix = _prefix(s, frequencies, noise, percent)
             prefixes[row] = prefix.view(np.int64)
+            odd = np.bincount((s % np.uint64(64 * len(PARITY))).astype(np.int64), minlength=64 * len(PARITY)) % 2
+            parity[row] = np.packbits(odd.astype(bool)).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes), pa.array(keys, pa.binary()), pa.array(shared),
-             pa.array(prefixes, pa.list_(pa.int64()))],
-            ["doc_id", "size", "key", "shared", "prefix"],
+             pa.array(prefixes, pa.list_(pa.int64())), *[pa.array(x) for x in parity.T.copy()]],
+            ["doc_id", "size", "key", "shared", "prefix", *PARITY],
         )
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            found = [(row, s.view(np.int64)) for row, s in shingle_sets(part["text"], n)]
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array([r for r, _ in found], pa.int64())),
-                 pa.array([s for _, s in found], pa.list_(pa.int64()))],
-                ["id", "shingles"],
-            )
+def _can_link(left: str, right: str, percent: int) -> Column:
+    """False where the sketches prove two sets too different.
+
+    Two sets differ by at least as many shingles as their parity sketches differ
+    by bits, and sets that link by at most (100 - percent) / (100 + percent) of
+    the sum of their sizes.
+    """
+    size, other = F.col(f"{left}.size"), F.col(f"{right}.size")
+    bits = reduce(add, [F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in PARITY])
+    return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (
+        bits * (100 + percent) <= (size + other) * (100 - percent)
+    )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
-    # Only sets that a pair asks for are moved.
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")).join(pairs.select("a").distinct(), "a", "left_semi")
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")).join(pairs.select("b").distinct(), "b", "left_semi")
-    both = pairs.join(left, "a").join(right, "b")
-    both = both.select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"), F.size(F.array_intersect("of_a", "of_b")).alias("common"))
-    return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
+def _compare(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            left, right = dict(shingle_sets(part["of_a"], n)), dict(shingle_sets(part["of_b"], n))
+            similar = np.zeros(part.num_rows, bool)
+            for row in left.keys() & right.keys():
+                common = len(np.intersect1d(left[row], right[row], assume_unique=True))
+                similar[row] = common * 100 >= (len(left[row]) + len(right[row]) - common) * percent
+            yield part.select(["a", "b"]).filter(pa.array(similar))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole texts are similar enough."""
+    asked = pairs.select(F.col("a").alias("asked")).union(pairs.select("b")).distinct()
+    if bounded_count(asked, BROADCAST_IDS) <= BROADCAST_IDS:
+        asked = F.broadcast(asked)
+    # Only texts that a pair asks for are moved.
+    texts = docs.join(asked, F.col("doc_id") == F.col("asked"), "left_semi")
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("of_a"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+    return both.mapInArrow(partial(_compare, n=n, percent=percent), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -160,14 +188,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     frequencies = shingle_frequencies(docs, n)
     rows = cut_lineage(docs.mapInArrow(
         partial(_signatures, n=n, percent=percent, frequencies=frequencies),
-        "doc_id long, size long, key binary, shared int, prefix array<long>",
+        f"doc_id long, size long, key binary, shared int, prefix array<long>, {', '.join(f'{c} long' for c in PARITY)}",
     ), "signatures")
     sets = cut_lineage(
         rows.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("id")), "sets"
     )
     first_rows = rows.join(sets.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
     if _repeats(rows):
-        first_rows = first_rows.dropDuplicates(["doc_id"])
+        first_rows, docs = first_rows.dropDuplicates(["doc_id"]), docs.dropDuplicates(["doc_id"])
     # Size and shingles to share travel as one number, which makes the many postings smaller.
     postings = first_rows.select(
         F.col("doc_id").alias("id"), (F.col("size") * 8 + F.col("shared")).alias("info"), F.explode("prefix").alias("shingle")
@@ -180,32 +208,31 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     able = postings.groupBy("id").agg(F.count("*").alias("met"), F.least(F.min("least"), F.first(F.col("info") % 8)).alias("asked"))
     able = cut_lineage(able.where("met >= asked").select("id"), "able")
     postings = postings.join(able, "id", "left_semi")
-    whole = docs.join(able, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(
-        partial(_whole_sets, n=n), "id long, shingles array<long>"
-    )
-    whole = cut_lineage(whole.dropDuplicates(["id"]) if _repeats(rows) else whole, "whole-sets")
+    sketches = first_rows.select(F.col("doc_id").alias("id"), "size", *PARITY)
+    sketches = cut_lineage(sketches.join(able, "id", "left_semi"), "sketches")
 
     nearest = postings.where("id <> first_id").groupBy(F.col("id").alias("a"), "first_id").count().groupBy("a").agg(
         F.max_by("first_id", F.struct("count", -F.col("first_id"))).alias("b")
     )
-    links = cut_lineage(_verified(cut_lineage(nearest, "nearest"), whole, percent), "near-links")
+    nearest = nearest.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
+    nearest = cut_lineage(nearest.where(_can_link("x", "y", percent)).select("a", "b"), "nearest")
+    links = cut_lineage(_verified(nearest, docs, n, percent), "near-links")
     roots = connected_components(links)
 
     grouped = postings.join(roots, postings["id"] == roots["node"], "left").select(
-        "shingle", "id", "info", F.coalesce("root", "id").alias("root")
+        "shingle", "id", (F.col("info") % 8).alias("shared"), F.coalesce("root", "id").alias("root")
     )
     open_shingles = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     grouped = cut_lineage(grouped.join(open_shingles.select("shingle"), "shingle", "left_semi"), "open-postings")
-    other = grouped.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "info", "root")])
-    size, other_size = F.floor(F.col("info") / 8), F.floor(F.col("other_info") / 8)
-    crossing = grouped.join(other, "shingle").where(
-        (F.col("root") < F.col("other_root")) & (F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent)
+    grouped = grouped.join(sketches, "id")
+    crossing = grouped.alias("x").join(grouped.alias("y"), F.col("x.shingle") == F.col("y.shingle")).where(
+        (F.col("x.root") < F.col("y.root")) & _can_link("x", "y", percent)
     )
-    crossing = crossing.groupBy(F.col("id").alias("a"), F.col("other_id").alias("b")).agg(
-        F.count("*").alias("met"), F.first(F.least(F.col("info") % 8, F.col("other_info") % 8)).alias("asked")
+    crossing = crossing.groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(
+        F.count("*").alias("met"), F.first(F.least("x.shared", "y.shared")).alias("asked")
     )
     crossing = cut_lineage(crossing.where("met >= asked").select("a", "b"), "crossing")
-    links = links.unionByName(_verified(crossing, whole, percent))
+    links = links.unionByName(_verified(crossing, docs, n, percent))
     roots = connected_components(links)
 
     groups = sets.join(roots, sets["id"] == roots["node"], "left").select("key", F.coalesce("root", "id").alias("root"))
