@@ -163,13 +163,16 @@ def _compare(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterato
             yield part.select(["a", "b"]).filter(pa.array(similar))
 
 
+def _few(ids: DataFrame) -> DataFrame:
+    """``ids``, marked for broadcast if a count shows that they are few enough."""
+    return F.broadcast(ids) if bounded_count(ids, BROADCAST_IDS) <= BROADCAST_IDS else ids
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole texts are similar enough."""
     asked = pairs.select(F.col("a").alias("asked")).union(pairs.select("b")).distinct()
-    if bounded_count(asked, BROADCAST_IDS) <= BROADCAST_IDS:
-        asked = F.broadcast(asked)
     # Only texts that a pair asks for are moved.
-    texts = docs.join(asked, F.col("doc_id") == F.col("asked"), "left_semi")
+    texts = docs.join(_few(asked), F.col("doc_id") == F.col("asked"), "left_semi")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("of_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
@@ -193,7 +196,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets = cut_lineage(
         rows.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("id")), "sets"
     )
-    first_rows = rows.join(sets.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
+    first_rows = rows.join(_few(sets.select("id")), F.col("doc_id") == F.col("id"), "left_semi")
     if _repeats(rows):
         first_rows, docs = first_rows.dropDuplicates(["doc_id"]), docs.dropDuplicates(["doc_id"])
     # Size and shingles to share travel as one number, which makes the many postings smaller.
@@ -201,18 +204,20 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         F.col("doc_id").alias("id"), (F.col("size") * 8 + F.col("shared")).alias("info"), F.explode("prefix").alias("shingle")
     )
     met = postings.groupBy("shingle").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("sets"), F.min(F.col("info") % 8).alias("least")
+        F.count("*").alias("sets"), F.min(F.col("info") % 8).alias("least")
     )
     postings = cut_lineage(postings.join(met.where("sets > 1").drop("sets"), "shingle"), "postings")
     # A set can only be similar to another if it meets others often enough.
     able = postings.groupBy("id").agg(F.count("*").alias("met"), F.least(F.min("least"), F.first(F.col("info") % 8)).alias("asked"))
-    able = cut_lineage(able.where("met >= asked").select("id"), "able")
-    postings = postings.join(able, "id", "left_semi")
+    able = cut_lineage(able.where("met >= asked").select("id", "met"), "able")
+    postings = postings.join(able, "id")
     sketches = first_rows.select(F.col("doc_id").alias("id"), "size", *PARITY)
     sketches = cut_lineage(sketches.join(able, "id", "left_semi"), "sketches")
 
-    nearest = postings.where("id <> first_id").groupBy(F.col("id").alias("a"), "first_id").count().groupBy("a").agg(
-        F.max_by("first_id", F.struct("count", -F.col("first_id"))).alias("b")
+    # Of near copies, the one with the fewest changes of its own meets the others most often and links to most of them.
+    hubs = postings.groupBy("shingle").agg(F.max_by("id", "met").alias("hub"))
+    nearest = postings.join(hubs, "shingle").where("id <> hub").groupBy(F.col("id").alias("a"), "hub").count().groupBy("a").agg(
+        F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")
     )
     nearest = nearest.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
     nearest = cut_lineage(nearest.where(_can_link("x", "y", percent)).select("a", "b"), "nearest")
