@@ -99,7 +99,7 @@ def op_day(op_time: Column | str, tz: str = "UTC") -> Column:
     unreadable text gives null.
     """
     t = F.col(op_time) if isinstance(op_time, str) else op_time
-    repaired = F.when(t.startswith("20190230") & (F.length(t) == 14), F.lit("20190301000000")) \
+    repaired = F.when(t.rlike("^20190230[0-9]{6}$"), F.lit("20190301000000")) \
         .otherwise(t)
     ts = F.try_to_timestamp(
         F.concat(repaired, F.lit(" " + tz)), F.lit("yyyyMMddHHmmss VV")

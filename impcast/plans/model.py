@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,12 +204,21 @@ BAG_REPEATS = 2
 BAG_FOLDS = 5
 
 
-def _done(spark: SparkSession, path: str) -> bool:
+def _done(spark: SparkSession, out: str, stage: str) -> bool:
+    """Whether ``stage`` left its marker under ``out``."""
     try:
-        spark.read.parquet(path).limit(1).count()
+        spark.read.parquet(f"{out}/finished/{stage}")
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        # A stop while the marker was written leaves a folder without files.
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def _finish(spark: SparkSession, out: str, stage: str) -> None:
+    """Mark ``stage`` as finished; call it after the stage's last output."""
+    spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.mode("overwrite").parquet(f"{out}/finished/{stage}")
 
 
 def bagged_forecast(spark: SparkSession, root: str, seed: int = 2019, out: str | None = None,
@@ -216,23 +226,25 @@ def bagged_forecast(spark: SparkSession, root: str, seed: int = 2019, out: str |
     """The whole forecasting run: the holdout model, then five folds by two
     repeats of boosted trees on the final split.
 
-    Stages write under ``out`` and are skipped when their output exists. Each
-    model's out-of-fold and request predictions are written to their own
-    folder as soon as it finishes; a rerun with the same ``out`` skips finished
-    models, so a stopped job resumes from the last finished one. The forecast
+    Stages write under ``out``, each followed by a marker of its own, and a
+    rerun with the same ``out`` skips the stages that have one. A job stopped
+    anywhere therefore resumes after the last finished stage; each of the ten
+    models is a stage, and half-written outputs are written anew. The forecast
     of a request is the mean log-space prediction of all ten models; a
     training row's out-of-fold prediction is the mean of the two models that
     did not see it.
     """
     out = (out or scratch_path(spark, "bagged_forecast")).rstrip("/")
-    if not _done(spark, f"{out}/holdout/predictions"):
+    if not _done(spark, out, "holdout"):
         train_holdout_model(spark, root, seed, f"{out}/holdout")
-    reqs = request_rows(spark, root)
-    train, score = split_features(spark, root, inputs.FINAL_LAST_DAY, reqs, ["id", "aid", "bid"], seed)
+        _finish(spark, out, "holdout")
     features_path = f"{out}/features"
-    if not _done(spark, f"{features_path}/train"):
+    if not _done(spark, out, "features"):
+        reqs = request_rows(spark, root)
+        train, score = split_features(spark, root, inputs.FINAL_LAST_DAY, reqs, ["id", "aid", "bid"], seed)
         train.write.mode("overwrite").parquet(f"{features_path}/train")
         score.write.mode("overwrite").parquet(f"{features_path}/score")
+        _finish(spark, out, "features")
     train = spark.read.parquet(f"{features_path}/train")
     score = spark.read.parquet(f"{features_path}/score")
     folded = {r: cut_lineage(folds.assign_folds(train, ["aid", "request_day"], BAG_FOLDS, seed, f"bag{r}"), "bag_folds")
@@ -240,13 +252,14 @@ def bagged_forecast(spark: SparkSession, root: str, seed: int = 2019, out: str |
 
     def fit_one(r: int, i: int) -> None:
         path = f"{out}/models/r{r}_f{i}"
-        if _done(spark, f"{path}/final"):
+        if _done(spark, out, f"r{r}_f{i}"):
             return
         model_, lo, hi = _fit_log_model(folded[r].where(F.col("fold") != i), seed + 10 * r + i)
         oof = _predict_log(model_, lo, hi, folded[r].where(F.col("fold") == i))
         oof.select("aid", "request_day", "imp", "nn_preds").write.mode("overwrite").parquet(f"{path}/oof")
         _predict_log(model_, lo, hi, score).select("id", "aid", "bid", "nn_preds") \
             .write.mode("overwrite").parquet(f"{path}/final")
+        _finish(spark, out, f"r{r}_f{i}")
         s = metrics.smape(spark.read.parquet(f"{path}/oof").withColumn("forecast", F.expm1("nn_preds"))).first()
         log.info("model r%d fold %d: out-of-fold SMAPE %s", r, i, s["smape"])
 

@@ -154,10 +154,16 @@ def test_holdout_model_beats_constant_median(spark, data_root):
     assert _smape(gold["imp"].to_numpy(), gold["forecast"].to_numpy()) <= _smape(gold["imp"].to_numpy(), median)
 
 
-def test_bagged_forecast_resumes(spark, root):
+def test_bagged_forecast_resumes(spark, root, monkeypatch):
     out = tempfile.mkdtemp(prefix="bag-")
+    # A made-up earlier run stopped between the two feature tables and within one model.
+    for part in ("features/train", "models/r0_f0/final", "holdout/predictions"):
+        spark.range(1).write.parquet(f"{out}/{part}")
     first = sorted(map(tuple, model.bagged_forecast(spark, root, out=out).collect()))
-    again = sorted(map(tuple, model.bagged_forecast(spark, root, out=out).collect()))
+    with monkeypatch.context() as patched:
+        for name in ("train_holdout_model", "split_features", "_fit_log_model"):
+            patched.setattr(model, name, None)  # finished stages are not run again
+        again = sorted(map(tuple, model.bagged_forecast(spark, root, out=out).collect()))
     assert first == again
     assert len(first) == inputs.requests(spark, root).count()
     assert all(math.isfinite(r[3]) for r in first)

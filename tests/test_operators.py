@@ -29,11 +29,12 @@ def test_calendar_example(spark):
 
 def test_op_day_rules(spark):
     df = spark.createDataFrame(
-        [("0",), ("20190230123456",), ("20190319000000",), ("NaN",), ("2019031",), ("",), ("20191301000000",)],
+        [("0",), ("20190230123456",), ("20190319000000",), ("NaN",), ("2019031",), ("",), ("20191301000000",),
+         ("20190230abcdef",)],
         "op_time string",
     )
     days = [r[0] for r in df.select(P.op_day("op_time")).collect()]
-    assert days == [0, 17956, 17974, None, None, None, None]
+    assert days == [0, 17956, 17974, None, None, None, None, None]
 
 
 def test_lenient_int(spark):
