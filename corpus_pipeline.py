@@ -38,12 +38,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to the very text."""
-    vocabulary = bpe.read_vocabulary()
-    texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = bpe.decode_ids(bpe.encode_texts(texts, vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == F.col("text")).alias("exact")
-    )
+    texts = docs.select("doc_id", "lang", "source", "text")
+    encoded = bpe.encode_texts(texts, bpe.read_vocabulary(), "ids", "exact")
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "exact")
 
 
 STAGES = [

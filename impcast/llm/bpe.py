@@ -28,9 +28,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from impcast.llm.text import fresh_name, read_documents
+from impcast.llm.text import read_documents
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -242,22 +243,37 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: bytes, name: str) -> Iterator[pa.RecordBatch]:
-    encode = codec(vocabulary).encode
+def _encode(
+    batches: Iterator[pa.RecordBatch], vocabulary: bytes, name: str, exact: str | None
+) -> Iterator[pa.RecordBatch]:
+    own = codec(vocabulary)
     for batch in batches:
         for at in range(0, batch.num_rows, BATCH_ROWS):
             part = batch.slice(at, BATCH_ROWS)
+            found, same = [], []
             gc.disable()  # many small tuples stay and none form cycles
-            found = [np.array(encode(x or ""), np.int32) for x in part["text"].to_pylist()]
+            for text in part["text"].to_pylist():
+                ids = own.encode(text or "")
+                found.append(np.array(ids, np.int32))
+                if exact:
+                    same.append("".join(own.decode([ids])) == (text or ""))
             gc.enable()
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield part.append_column(name, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found))))
+            part = part.append_column(name, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found))))
+            yield part.append_column(exact, pa.array(same, pa.bool_())) if exact else part
+
 
+def encode_texts(docs: DataFrame, vocabulary: bytes, name: str = "ids", exact: str | None = None) -> DataFrame:
+    """``docs`` with the token ids of each ``text`` as a further column; a null text has none.
 
-def encode_texts(docs: DataFrame, vocabulary: bytes, name: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of each ``text`` as a further column; a null text has none."""
+    With ``exact``, a column of that name tells whether the ids decode to the
+    very text. It is found in the same pass, so that a task needs one Python
+    worker with one set of states, not two.
+    """
     schema = StructType([*docs.schema.fields, StructField(name, ArrayType(IntegerType()))])
-    return docs.mapInArrow(partial(_encode, vocabulary=vocabulary, name=name), schema)
+    if exact:
+        schema = schema.add(exact, BooleanType())
+    return docs.mapInArrow(partial(_encode, vocabulary=vocabulary, name=name, exact=exact), schema)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: bytes, ids: str, name: str) -> Iterator[pa.RecordBatch]:
@@ -279,16 +295,19 @@ def decode_ids(docs: DataFrame, vocabulary: bytes, ids: str = "ids", name: str =
     return docs.mapInArrow(partial(_decode, vocabulary=vocabulary, ids=ids, name=name), schema)
 
 
-def _digests(batches: Iterator[pa.RecordBatch], vocabulary: bytes, ids: str) -> Iterator[pa.RecordBatch]:
+def _digests(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
     own = codec(vocabulary)
     decimal = {rank: str(rank) for rank in own.bytes_of}.__getitem__
     sha256 = lambda data: hashlib.sha256(data).hexdigest()
     for batch in batches:
         counts, of_ids, of_bytes = [], [], []
-        for x in _lists(batch[ids]):
-            counts.append(len(x))
-            of_ids.append(sha256(",".join(map(decimal, x)).encode()))
-            of_bytes.append(sha256(own.decode_bytes(x)))
+        gc.disable()  # many small tuples stay and none form cycles
+        for text in batch["text"]:
+            ids = own.encode(text.as_py() or "")
+            counts.append(len(ids))
+            of_ids.append(sha256(",".join(map(decimal, ids)).encode()))
+            of_bytes.append(sha256(own.decode_bytes(ids)))
+        gc.enable()
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
@@ -297,11 +316,9 @@ def _digests(batches: Iterator[pa.RecordBatch], vocabulary: bytes, ids: str) ->
 
 def token_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """``doc_id``, number of tokens, and digests of the ids and of the bytes decoded from them."""
-    ids = fresh_name(docs, "ids")
-    encoded = encode_texts(docs, vocabulary, ids).select("doc_id", ids)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(
-        partial(_digests, vocabulary=vocabulary, ids=ids),
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
+        partial(_digests, vocabulary=vocabulary),
         f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string",
     )
 

@@ -144,9 +144,13 @@ def test_encoding_matches_the_library(docs, plain):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    rows = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).collect()
+    rows = bpe.decode_ids(bpe.encode_texts(docs, vocabulary, exact="exact"), vocabulary).collect()
     for r in rows:
-        assert r.ids == library.encode_ordinary(plain[r.doc_id]) and r.decoded == plain[r.doc_id]
+        assert r.ids == library.encode_ordinary(plain[r.doc_id]) and r.decoded == plain[r.doc_id] and r.exact
+    for r in bpe.token_digests(docs, vocabulary).collect():
+        ids = library.encode_ordinary(plain[r.doc_id])
+        assert r.n_tokens == len(ids) and r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(plain[r.doc_id].encode()).hexdigest()
     # A character cut between two token lists comes whole with the later one.
     ids = bpe.codec(vocabulary).encode("漢字😀")
     assert "".join(bpe.codec(vocabulary).decode([i] for i in ids)) == "漢字😀"
