@@ -5,6 +5,7 @@ constant forecast."""
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 
 import numpy as np
@@ -59,6 +60,21 @@ def test_graph_embeddings_cover_every_item(spark, root):
     assert all(len(r.vector) == 64 and all(math.isfinite(x) for x in r.vector) for r in vecs)
 
 
+def test_ads_that_share_users_are_more_alike(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    edges = embeddings.bipartite_graph(spark, folder).where("node like 'user%'")
+    ads = edges.select("node", F.substring("neighbor", 6, 99).alias("ad"))
+    pairs = ads.alias("x").join(ads.alias("y"), "node").where("x.ad < y.ad").groupBy("x.ad", "y.ad").count()
+    most = [(r[0], r[1]) for r in pairs.orderBy(F.desc("count")).limit(100).collect()]
+    sequence = {r.token: np.array(r.vector) for r in embeddings.sequence_vectors(spark, folder, "aid").collect()}
+    walked = {r["item"]: np.array(r.vector) for r in embeddings.graph_vectors(spark, folder, "aid").collect()}
+    for vectors in (sequence, walked):
+        unit = {k: v / np.linalg.norm(v) for k, v in vectors.items()}
+        table = np.array(list(unit.values()))
+        anyhow = (table @ table.T)[np.triu_indices(len(table), 1)].mean()
+        assert np.mean([unit[a] @ unit[b] for a, b in most]) > anyhow + 0.1
+
+
 def test_attach_embeddings_masks_or_looks_up(spark, root):
     tables = embeddings.embedding_tables(spark, root)
     rows = inputs.training_samples(spark, root).select("aid", "request_day", "good_id", "advertiser")

@@ -287,13 +287,13 @@ def test_approx_knots_within_rank_tolerance(spark):
         assert abs(rank - j / 99 * (len(values) - 1)) <= 0.001 * len(values) + 1
 
 
-def test_word2vec_vectors_are_complete_and_finite(spark):
-    from impcast.operators.sequences import fit_word2vec
+def test_vectors_are_complete_and_finite(spark):
+    from impcast.operators.sequences import fit_vectors
 
     # Made-up sentences: two clusters of tokens that never share a sentence.
     sentences = [["a", "b", "c", "a", "b"]] * 40 + [["x", "y", "z", "y"]] * 40
     df = spark.createDataFrame([(s,) for s in sentences], "tokens array<string>")
-    vecs = {r.token: np.array(r.vector) for r in fit_word2vec(df, dim=16, window=3, epochs=5, seed=1).collect()}
+    vecs = {r.token: np.array(r.vector) for r in fit_vectors(df, dim=16, window=3, passes=5, seed=1).collect()}
     assert set(vecs) == {"a", "b", "c", "x", "y", "z"}
     assert all(len(v) == 16 and np.isfinite(v).all() for v in vecs.values())
 
@@ -303,6 +303,22 @@ def test_word2vec_vectors_are_complete_and_finite(spark):
     assert cos("a", "b") > cos("a", "y")
 
 
+def test_pieces_keep_every_near_pair(spark):
+    from collections import Counter
+
+    from impcast.operators.sequences import near_pairs, sentence_pieces
+
+    # A made-up day: one user and rows without a user, with ties in time and minutes without rows.
+    log = [(1, None if i % 3 else 7, 20 * (i // 2) + 500 * (i // 20), i, i % 11) for i in range(90)]
+    df = spark.createDataFrame(log, "request_day long, uid long, request_timestamp long, id long, aid long")
+    want = Counter()
+    for user in (None, 7):
+        seq = [str(r[4]) for r in sorted((r for r in log if r[1] == user), key=lambda r: (r[2], r[3]))]
+        want.update(tuple(sorted((x, y))) for i, x in enumerate(seq) for y in seq[i : i + 4])
+    pieces = sentence_pieces(df, "aid", window=3, length=5)
+    assert {(r.a, r.b): r.n for r in near_pairs(pieces, "tokens", 3, 5).collect()} == want
+
+
 def test_quantile_ends_are_exact_where_values_tie(spark):
     from impcast.operators.encoding import apply_knots
 
