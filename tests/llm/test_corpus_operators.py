@@ -167,6 +167,30 @@ def test_passages_go_and_short_lines_stay(spark):
     assert found[3].text is None and found[4].text == ""
 
 
+def test_passages_inside_longer_lines_go(spark):
+    """Made-up texts that share runs of words, against brute force."""
+    draw = random.Random(8)
+    fresh = lambda n: [f"é{draw.randrange(10**9)}" for _ in range(n)]
+    passage = fresh(70)
+    own = [
+        fresh(9) + passage + fresh(9), fresh(5) + passage[:45] + fresh(5), fresh(4) + passage[20:] + fresh(40), passage[:29] + fresh(3),
+        passage, fresh(2) + passage[10:39] + fresh(2) + passage[35:66], (repeated := fresh(33)) + fresh(3) + repeated, ["x"] * 90,
+    ]
+    own += [own[2] + fresh(3), own[2][30:90]]
+    seen, wanted = set(), {}
+    for i, text in enumerate(own):
+        runs, gone = [tuple(text[k : k + 30]) for k in range(len(text) - 29)], set()
+        for k, run in enumerate(runs):
+            if run in seen or runs.index(run) + 30 <= k:
+                gone.update(range(k, k + 30))
+        seen.update(runs)
+        wanted[i] = [w for k, w in enumerate(text) if k not in gone]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(own)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert {i: r.text.split() for i, r in found.items()} == wanted
+    assert found[1].text == " ".join(own[1][:5] + own[1][-5:])
+
+
 def test_license_notices(spark):
     text = "Début. Released under the MIT  License.\nText licensed under the moon. ALL RIGHTS RESERVED."
     found = license_scan.scan_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
