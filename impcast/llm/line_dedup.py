@@ -17,7 +17,7 @@ their offsets in the original text.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -203,7 +203,7 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _cut(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, removed = [], []
+        texts, removed, left = [], [], []
         runs = _run_spans(batch["text"], batch["hashes"], least)
         for text, lines, found in zip(batch["text"].to_pylist(), batch["lines"].to_pylist(), runs):
             spans = _merge(_passages(text or "", set(lines or ()), least) + [_with_space(text, *x) for x in found])
@@ -213,12 +213,24 @@ def _cut(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBat
                 at = end
             texts.append(None if text is None else "".join((*kept, text[at:])))
             removed.append([{"start": a, "end": b} for a, b in spans])
+            left.append([{"start": a, "end": b} for a, b in _lines_left(text or "", lines or (), spans)])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(texts, pa.string()), pa.array(removed, kind)], ["doc_id", "text", "removed"]
+            [batch["doc_id"], pa.array(texts, pa.string()), pa.array(removed, kind), pa.array(left, kind)],
+            ["doc_id", "text", "removed", "repeated_lines"],
         )
 
 
+def _lines_left(text: str, repeated: Iterable[int], removed: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans of the repeated lines, without their line feeds, that aren't wholly in a removed span."""
+    repeated, at = set(repeated), 0
+    for number, line in enumerate(text.split("\n") if repeated else ()):
+        end = at + len(line)
+        if number in repeated and not any(a <= at and end <= b for a, b in removed):
+            yield at, end
+        at = end + 1
+
+
 def _passages(text: str, repeated: set[int], least: int) -> list[tuple[int, int]]:
     """Spans of adjacent repeated lines, line feeds included, with at least so many words."""
     spans, start, count, at = [], None, 0, 0
@@ -235,8 +247,10 @@ def _passages(text: str, repeated: set[int], least: int) -> list[tuple[int, int]
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id``, ``text`` without repeated passages, and the ``removed`` spans
-    as offsets in code points of the original text. Null texts stay null.
+    """``doc_id``, ``text`` without repeated passages, the ``removed`` spans, and
+    ``repeated_lines``: the spans of lines that stand earlier but stay, as they
+    make no passage. Spans are offsets in code points of the original text.
+    Null texts stay null.
 
     Words compare without regard to the case of A-Z and white space. A null id
     counts as the smallest one.
@@ -249,7 +263,8 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS)
     found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.max("lines").alias("lines"), F.max("hashes").alias("hashes"))
     joined = texts.join(found, rank == F.col("found_id"), "left").select("doc_id", "text", "lines", "hashes")
     return joined.mapInArrow(
-        partial(_cut, least=least_words), "doc_id long, text string, removed array<struct<start:int,end:int>>"
+        partial(_cut, least=least_words),
+        "doc_id long, text string, removed array<struct<start:int,end:int>>, repeated_lines array<struct<start:int,end:int>>",
     )
 
 

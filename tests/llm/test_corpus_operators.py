@@ -165,6 +165,7 @@ def test_passages_go_and_short_lines_stay(spark):
     [span] = found[2].removed
     assert rows[1][1][span.start : span.end] == f"{passage.upper()}\n"
     assert found[3].text is None and found[4].text == ""
+    assert [rows[1][1][s.start : s.end] for s in found[2].repeated_lines] == [notice] and not found[1].repeated_lines
 
 
 def test_passages_inside_longer_lines_go(spark):
