@@ -5,6 +5,8 @@ that followed it there, and a failure arc to the root, which has an arc for
 every word and one for unknown words. A text is read once from left to right:
 each word takes the arc of the current state or, failing that, the failure arc
 and the root's arc, and the weights add up to the text's log10 probability.
+Unknown words share what the known ones cede, each by how likely its letters
+follow each other, and none is as likely as a word seen once.
 
 The automaton grows with the corpus, so no task holds it. Documents are dealt
 into shards of bounded size. A shard asks for the counts of the n-grams that it
@@ -35,17 +37,22 @@ SHARD_BYTES = 16_000_000
 FOLLOWER_SHARE = 0.3
 DISCOUNT = 0.5
 
+#: Bytes of text whose letters are looked up at once.
+_LETTER_BYTES = 1 << 16
+
 #: Hash that stands for the end of a text.
 _END = np.uint64(0xA0761D6478BD642F)
 
 
 @dataclass(frozen=True)
 class CorpusSize:
-    """Tokens and distinct tokens of the training texts, and bytes of all texts."""
+    """Tokens and distinct tokens of the training texts, bytes of all texts, and
+    the log10 probability of each byte after each other one in training words."""
 
     tokens: int
     distinct: int
     text_bytes: int
+    letters: np.ndarray
 
 
 def _held_out(doc_ids: pa.Array, folds: int) -> np.ndarray:
@@ -63,8 +70,37 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, tokens, np.repeat(np.arange(n), np.bincount(rows, minlength=n) + 1)
 
 
+def _letter_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's pairs of neighbouring bytes, as 256 * first + second, with the
+    place where each token's pairs begin and its row.
+
+    A space stands before and after each word; the end of a text is a pair of spaces.
+    """
+    starts, ends, rows = words(data, offsets)
+    n = len(offsets) - 1
+    sizes = np.ones(len(starts) + n, np.int64)
+    own = np.arange(len(starts)) + rows
+    sizes[own] = ends - starts + 1
+    firsts = np.cumsum(sizes) - sizes
+    second = np.full(sizes.sum(), 32, np.int64)
+    inside = np.repeat(firsts[own] - starts, ends - starts)
+    places = np.arange(len(inside)) + np.repeat(starts - np.cumsum(ends - starts) + (ends - starts), ends - starts)
+    second[places + inside] = data[places]
+    first = np.concatenate(([32], second[:-1]))
+    return first * 256 + second, firsts, np.repeat(np.arange(n), np.bincount(rows, minlength=n) + 1)
+
+
+def _letter_scores(texts: pa.Array, letters: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token's letters."""
+    found = [np.zeros(0)]
+    for _, data, offsets in pieces(texts, _LETTER_BYTES):
+        pairs, firsts, _ = _letter_pairs(data, offsets)
+        found.append(np.add.reduceat(letters[pairs], firsts))
+    return np.concatenate(found)
+
+
 def _measure(batches: Iterator[pa.RecordBatch], folds: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    known, tokens, size = np.zeros(0, np.uint64), 0, 0
+    known, tokens, size, letters = np.zeros(0, np.uint64), 0, 0, np.zeros(1 << 16, np.int64)
     for batch in batches:
         learn = ~_held_out(batch["doc_id"], folds)
         found = [known]
@@ -73,29 +109,42 @@ def _measure(batches: Iterator[pa.RecordBatch], folds: int, buckets: int) -> Ite
             tokens += len(hashes)
             found.append(np.unique(hashes))
         known = np.unique(np.concatenate(found))
+        for first, data, offsets in pieces(batch["text"], _LETTER_BYTES):
+            pairs, firsts, rows = _letter_pairs(data, offsets)
+            sizes = np.diff(np.append(firsts, len(pairs)))
+            letters += np.bincount(pairs[np.repeat(learn[first + rows], sizes)], minlength=1 << 16)
         size += batch["text"].nbytes
     parts = pack_keys(known, buckets)
     first_only = lambda x: pa.array([x] + [0] * (buckets - 1), pa.int64())
     yield pa.RecordBatch.from_arrays(
-        [pa.array(range(buckets), pa.int32()), pa.array(parts, pa.binary()), first_only(tokens), first_only(size)],
-        ["bucket", "keys", "tokens", "size"],
+        [pa.array(range(buckets), pa.int32()), pa.array(parts, pa.binary()), first_only(tokens), first_only(size),
+         pa.array([x.tobytes() for x in np.array_split(letters, buckets)], pa.binary())],
+        ["bucket", "keys", "tokens", "size", "letters"],
     )
 
 
 def _distinct(parts: pa.Table) -> pa.Table:
     n = len(np.unique(np.concatenate([unpack_keys(x) for x in parts["keys"]])))
     sums = [sum(parts[c].to_pylist()) for c in ("tokens", "size")]
-    return pa.table({"distinct": [n], "tokens": [sums[0]], "size": [sums[1]]})
+    letters = sum(np.frombuffer(x.as_buffer(), np.int64) for x in parts["letters"])
+    return pa.table({
+        "bucket": parts["bucket"][:1], "distinct": [n], "tokens": [sums[0]], "size": [sums[1]], "letters": [letters.tobytes()],
+    })
 
 
 def corpus_size(docs: DataFrame, folds: int) -> CorpusSize:
     buckets = 16 + docs.count() // 4000
     parts = docs.mapInArrow(
-        partial(_measure, folds=folds, buckets=buckets), "bucket int, keys binary, tokens long, size long"
+        partial(_measure, folds=folds, buckets=buckets), "bucket int, keys binary, tokens long, size long, letters binary"
+    )
+    sums = parts.groupBy("bucket").applyInArrow(
+        _distinct, "bucket int, distinct long, tokens long, size long, letters binary"
     )
-    sums = parts.groupBy("bucket").applyInArrow(_distinct, "distinct long, tokens long, size long")
-    row = sums.agg(F.sum("tokens"), F.sum("distinct"), F.sum("size")).first()
-    return CorpusSize(*(x or 0 for x in row))
+    row = sums.agg(
+        F.sum("tokens"), F.sum("distinct"), F.sum("size"), F.sort_array(F.collect_list(F.struct("bucket", "letters")))
+    ).first()
+    letters = np.frombuffer(b"".join(x.letters for x in row[3]) or bytes(8 << 16), np.int64).reshape(256, 256) + 1.0
+    return CorpusSize(*(x or 0 for x in row[:3]), np.log10(letters / letters.sum(1, keepdims=True)).ravel())
 
 
 @dataclass
@@ -135,9 +184,14 @@ def _score(docs: pa.Table, answers: pa.Table, folds: int, buckets: int, size: Co
     totals = take_totals(shard.keys, shard.counts, answers, buckets)
     count, follows, seen = (totals[x].astype(float) for x in (shard.word, shard.pair, shard.state))
     total = max(1, size.tokens)
-    root = np.where(count > 0, count - DISCOUNT, max(1, DISCOUNT * size.distinct)) / total
+    root = np.maximum(count - DISCOUNT, DISCOUNT) / total
     arc = FOLLOWER_SHARE * follows / np.maximum(1, seen) + (1 - FOLLOWER_SHARE) * root
     weights = np.log10(np.where(seen > 0, arc, root))
+    # An unknown word gets x / (1 + x) of the root's weight for a word seen once, where x is its expected share.
+    unknown = count == 0
+    expected = np.log10(max(1, size.distinct)) + _letter_scores(docs["text"].combine_chunks(), size.letters)[unknown]
+    weights[unknown] += expected - np.log10(1 + 10**expected)
+    del follows, seen, root, arc
     base = np.log10((count + 0.1) / (size.tokens + 0.1 * (size.distinct + 1)))
     per_text = lambda x=None: np.bincount(shard.rows, x, docs.num_rows)
     return pa.table({

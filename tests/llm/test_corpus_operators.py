@@ -110,6 +110,17 @@ def test_language_model(docs, plain, monkeypatch):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_unknown_words_are_less_likely_than_rare_ones(spark):
+    """Made-up texts: one rare word and three unknown ones, from likely to unlikely letters."""
+    held_out = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 10 == 0][:4]
+    learned = [i for i in range(200) if zlib.crc32(str(i).encode()) % 10]
+    rows = [(i, f"the bamo{i} tire") for i in learned]
+    rows += zip(held_out, [f"bamo{learned[3]}", "bamo", "tirebamo", "zqxv"])
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    rare, *unknown = (found[i] for i in held_out)
+    assert rare > unknown[0] > unknown[1] > unknown[2]
+
+
 def test_mixing_reaches_its_targets(spark):
     rows = [(i, "a" if i < 6000 else "b" if i < 9000 else None, i % 90) for i in range(10_000)]
     drawn = mixing.draw_copies(spark.createDataFrame(rows, "doc_id long, source string, size long"))
