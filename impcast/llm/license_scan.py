@@ -1,10 +1,11 @@
 """Find licence notices in documents and report how much of each one is there.
 
-Templates are cut into three-word shingles, of which winnowing keeps the
-smallest hash of each window, in an inverted index. A document that has an
-indexed shingle is a candidate at the places where the shingle stands; there
-its words are aligned with the template's inside a narrow band, which allows
-for a few changed, added or missing words.
+Short templates are indexed by their longest words, one more than a match may
+lack; longer ones by all their three-word shingles. A document that has an
+indexed word or shingle is a candidate at the places where it stands; there its
+words are aligned with the template's inside a narrow band, which allows for a
+few changed, added or missing words. Punctuation around words doesn't count. Of
+notices found in the same place, the one with the most words there is reported.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from impcast.llm.text import mix, pieces, prefix_sums, read_documents, span_hashes, words
 
 SHINGLE = 3
-WINDOW = 3
+
+#: Words up to which a template is indexed by single words.
+SHORT = 12
 
 #: Words by which an alignment may drift from the place of the shared shingle.
 BAND = 4
@@ -52,6 +55,9 @@ TEMPLATES = {
     "reserved": "All rights reserved.",
 }
 
+_PUNCTUATION = np.zeros(256, bool)
+_PUNCTUATION[[*b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
+
 
 def _shingles(hashes: np.ndarray) -> np.ndarray:
     joined = hashes[: max(0, len(hashes) - SHINGLE + 1)]
@@ -63,20 +69,30 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     for first, data, offsets in pieces(texts):
         starts, ends, rows = words(data, offsets)
+        # Words compare from their first to their last byte that isn't punctuation; those without any go.
+        inner = np.flatnonzero(~_PUNCTUATION[data])
+        low, high = np.searchsorted(inner, starts), np.searchsorted(inner, ends)
+        kept = low < high
+        starts, ends, rows = starts[kept], ends[kept], rows[kept]
         if len(starts):
-            yield first, rows, span_hashes(prefix_sums(data), starts, ends), starts - offsets[rows], ends - offsets[rows]
+            hashes = span_hashes(prefix_sums(data), inner[low[kept]], inner[high[kept] - 1] + 1)
+            yield first, rows, hashes, starts - offsets[rows], ends - offsets[rows]
 
 
-def build_index(templates: dict[str, str]) -> tuple[dict[str, np.ndarray], dict[int, list[tuple[str, int]]]]:
-    """Word hashes of each template, and the places of its winnowed shingles."""
+def build_index(
+    templates: dict[str, str], least: float = LEAST_COVERAGE
+) -> tuple[dict[str, np.ndarray], dict[int, list[tuple[str, int]]]]:
+    """Word hashes of each template, and the places of its indexed words or shingles."""
     known, index = {}, defaultdict(list)
     for name, text in templates.items():
-        [(_, _, hashes, _, _)] = _word_hashes(pa.array([text]))
+        [(_, _, hashes, starts, ends)] = _word_hashes(pa.array([text]))
         known[name] = hashes
-        shingles = _shingles(hashes)
-        last = max(1, len(shingles) - WINDOW + 1)
-        for at in sorted({i + int(np.argmin(shingles[i : i + WINDOW])) for i in range(last)}):
-            index[int(shingles[at])].append((name, at))
+        keys, chosen = _shingles(hashes), range(len(hashes) - SHINGLE + 1)
+        if len(hashes) <= SHORT:
+            may_lack = int(len(hashes) * (1 - least) + 1e-9)
+            keys, chosen = hashes, np.argsort(starts - ends, kind="stable")[: may_lack + 1]
+        for at in chosen:
+            index[int(keys[at])].append((name, int(at)))
     return known, dict(index)
 
 
@@ -98,27 +114,34 @@ def align(template: np.ndarray, text: np.ndarray, at: int) -> tuple[int, int, in
 
 
 def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str], least: float) -> Iterator[pa.RecordBatch]:
-    known, index = build_index(templates)
+    known, index = build_index(templates, least)
     keys = np.array(sorted(index), np.uint64)
     for batch in batches:
         found = []
         for first, rows, hashes, starts, ends in _word_hashes(batch["text"]):
-            shingles = _shingles(hashes)
-            if not len(shingles):
-                continue
-            near = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
             places = defaultdict(set)
-            for at in np.flatnonzero(keys[near] == shingles):
-                for name, offset in index[int(shingles[at])]:
-                    places[int(rows[at]), name].add(int(at) - offset)
+            for values in (hashes, _shingles(hashes)):
+                near = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+                for at in np.flatnonzero(keys[near] == values):
+                    for name, offset in index[int(values[at])]:
+                        places[int(rows[at]), name].add(int(at) - offset)
+            matches = defaultdict(list)
             for (row, name), diagonals in places.items():
                 a, b = np.searchsorted(rows, [row, row + 1])
                 end = -1
                 for at in sorted(diagonals):
+                    if at - a + len(known[name]) <= end:
+                        continue
                     n, i, j = align(known[name], hashes[a:b], at - a)
                     if i > end and n >= least * len(known[name]):
-                        found.append((first + row, name, n / len(known[name]), int(starts[a + i]), int(ends[a + j])))
+                        matches[row].append((n, n / len(known[name]), name, int(a + i), int(a + j)))
                         end = j
+            for row, of_row in sorted(matches.items()):
+                taken = []
+                for n, share, name, i, j in sorted(of_row, key=lambda x: (-x[0], -x[1], x[2])):
+                    if all(j < a or b < i for a, b in taken):
+                        taken.append((i, j))
+                        found.append((first + row, name, share, int(starts[i]), int(ends[j])))
         rows, names, shares, starts, ends = zip(*found) if found else ((),) * 5
         rows = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
@@ -134,8 +157,7 @@ def scan_licenses(
     """One row per notice found: ``doc_id``, ``license``, ``coverage`` (share of
     the template's words), ``start`` and ``end`` as byte offsets of the text.
 
-    Case of A-Z and white space don't matter. Templates need three words at
-    least. Null and empty texts have no notice; repeated rows repeat theirs.
+    Case of A-Z, white space and punctuation around words don't matter. Null and empty texts have no notice; repeated rows repeat theirs.
     """
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return narrow.mapInArrow(

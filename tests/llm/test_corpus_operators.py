@@ -210,6 +210,14 @@ def test_license_notices(spark):
     assert spans == {"MIT": "Released under the MIT  License.", "reserved": "ALL RIGHTS RESERVED."}
 
 
+def test_short_notices_with_a_changed_word(spark):
+    """Made-up changes of each word of a short notice."""
+    notice = "Released under the MIT License".split()
+    rows = [(i, " ".join([*notice[:i], "other", *notice[i + 1 :]])) for i in range(5)] + [(5, "(All rights reserved)")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.license, r.coverage) for r in found} == {**{i: ("MIT", 0.8) for i in range(5)}, 5: ("reserved", 1.0)}
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scores = quality.document_quality(spark, folder).where("held_out")
