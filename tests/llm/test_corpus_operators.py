@@ -210,6 +210,14 @@ def test_license_notices(spark):
     assert spans == {"MIT": "Released under the MIT  License.", "reserved": "ALL RIGHTS RESERVED."}
 
 
+def test_every_license_is_told_apart(spark):
+    names = sorted(license_scan.TEMPLATES)
+    assert {"GPL-3.0-or-later", "LGPL-2.1-or-later", "MPL-2.0", "BSD-2-Clause-whole", "BSD-3-Clause-whole"} <= {*names}
+    rows = [(i, f"Some code. {license_scan.TEMPLATES[x]} More code.") for i, x in enumerate(names)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in found) == [(i, x, 1.0) for i, x in enumerate(names)]
+
+
 def test_short_notices_with_a_changed_word(spark):
     """Made-up changes of each word of a short notice."""
     notice = "Released under the MIT License".split()
