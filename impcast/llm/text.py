@@ -25,16 +25,18 @@ _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _powers = np.ones((2, 1), np.uint64)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``documents`` table of a folder.
-
-    Python workers started later can import this package from where the
-    session's program found it, whatever folder they start in.
-    """
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers started later import this package from where the
+    session's program found it, whatever folder they start in."""
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     home = str(Path(__file__).resolve().parents[2])
     if home not in paths:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([home, *filter(None, paths)])
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``documents`` table of a folder."""
+    ship_package(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
