@@ -8,6 +8,7 @@ the intermediate tables on their own.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from impcast.operators import folds, samples, settings
 from impcast.operators.log import ad_day_rollup as rollup
 from impcast.plans import inputs
-from impcast.runtime import scratch_path
+from impcast.runtime import checkpoint_root, is_written, scratch_path
 from impcast.sources import readers
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,13 @@ LOG_COLUMNS = [
 ]
 
 
+def _write_log(spark: SparkSession, root: str, tz: str, path: str) -> None:
+    """The enriched log by day. Rebalancing gives each day a few files of even
+    size, however many tasks the log came from and however uneven the days are."""
+    full = inputs.enriched_log(spark, root, tz)
+    full.hint("rebalance", "request_day").write.mode("overwrite").partitionBy("request_day").parquet(path)
+
+
 def build_impression_log(spark: SparkSession, root: str, tz: str = "UTC", out: str | None = None) -> DataFrame:
     """Write the enriched log partitioned by ``request_day`` and return it.
 
@@ -36,18 +44,32 @@ def build_impression_log(spark: SparkSession, root: str, tz: str = "UTC", out: s
     Overwrites replace earlier runs.
     """
     out = (out or scratch_path(spark, "impression_log")).rstrip("/")
-    full = inputs.enriched_log(spark, root, tz)
-    full.write.mode("overwrite").partitionBy("request_day").parquet(f"{out}/full")
+    _write_log(spark, root, tz, f"{out}/full")
     written = spark.read.parquet(f"{out}/full").select(*LOG_COLUMNS)
     written.where(F.col("request_day") == inputs.HOLDOUT_DAY).write.mode("overwrite") \
         .parquet(f"{out}/holdout_day")
     return written
 
 
-def holdout_history(spark: SparkSession, log_path: str) -> DataFrame:
-    """The holdout split's log: partitions before the day ahead of the holdout day."""
-    return spark.read.parquet(f"{log_path.rstrip('/')}/full") \
-        .where(F.col("request_day") < inputs.HOLDOUT_DAY - 1).select(*LOG_COLUMNS)
+def lasting_log(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
+    """The enriched log of ``root``, written by day once and then shared by all jobs.
+
+    It lies in the checkpoint folder under a name made from the raw log's files
+    and their times, so a changed log is written anew and an interrupted write
+    is repeated.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(readers.table_path(root, "impressions"))
+    state = [tuple(r) for r in files.select("path", "length", "modificationTime").orderBy("path").collect()]
+    name = hashlib.md5(repr((tz, state)).encode()).hexdigest()
+    path = f"{checkpoint_root(spark)}/logs/{name}"
+    if not is_written(spark, path):
+        _write_log(spark, root, tz, path)
+    return spark.read.parquet(path).select(*LOG_COLUMNS)
+
+
+def holdout_history_log(spark: SparkSession, root: str, cutoff_day: int = inputs.HOLDOUT_DAY - 1, tz: str = "UTC") -> DataFrame:
+    """The log of the days before ``cutoff_day``; other days' files are not read."""
+    return lasting_log(spark, root, tz).where(F.col("request_day") < cutoff_day)
 
 
 def build_daily_settings(spark: SparkSession, root: str, tz: str = "UTC", out: str | None = None) -> DataFrame:
@@ -181,6 +203,8 @@ SELECT id, request_timestamp, position, uid, aid, imp_ad_size, bid, pctr, qualit
 FROM log
 """
 
+HOLDOUT_HISTORY_LOG_SQL = f"SELECT * FROM ({BUILD_IMPRESSION_LOG_SQL}) WHERE request_day < 17973"
+
 # Readable edit lines with their day (UTC), '0' being day 0 and 20190230 read as 1 March.
 OPS_SQL = """
 SELECT * FROM (

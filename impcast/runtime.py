@@ -51,6 +51,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written a table to ``path`` to the end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def bounded_count(df: DataFrame, limit: int) -> int:
     """Count rows of ``df`` but stop reading after ``limit + 1`` rows.
 
