@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,7 +76,9 @@ def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     written yet (an empty input)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
 
 
@@ -155,6 +157,65 @@ def read_ad_day_counts(spark: SparkSession, path: str, schema: T.StructType | No
     )
 
 
+#: Every so many batches, a top-k table is written whole, and readers start from there.
+WHOLE_EVERY = 20
+
+
+def _current_top(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The users on top of each ad, from the latest batch (before ``before``) that touched it."""
+    table = _read_sink(spark, path, schema)
+    if before is None:
+        before = (table.agg(F.max("batch_id")).first()[0] or 0) + 1
+    whole = (before - 1) // WHOLE_EVERY * WHOLE_EVERY
+    table = table.where((F.col("batch_id") >= whole) & (F.col("batch_id") < before))
+    latest = table.groupBy(F.col("aid").alias("ad")).agg(F.max("batch_id").alias("latest"))
+    return table.join(latest, (F.col("aid") == F.col("ad")) & (F.col("batch_id") == F.col("latest"))).drop("ad", "latest")
+
+
+def stream_top_k_values(spark: SparkSession, root: str, k: int = 20, out: str | None = None,
+                        checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Each ad's ``k`` most frequent users, current after every micro-batch.
+
+    Stream state remembers the ids seen and counts each user's impressions of
+    each ad, however late or often they arrive; it is never dropped and should
+    lie in a disk-backed state store. A batch reports the users it counted. As
+    counts only grow, the new top of an ad is among these and its old top, so no
+    more than that is read and written. An impression that arrives late can only
+    improve a user's place among ties as well.
+    """
+    out, checkpoint = _paths(spark, f"top_{k}_values", root, out, checkpoint)
+    seen = _stream(spark, root, "impressions", files_per_trigger).dropDuplicates(["id"])
+    counts = seen.groupBy("aid", F.coalesce(F.col("uid"), F.lit(-1)).alias("uid")).agg(
+        F.count("*").alias("n"), F.min(F.struct("request_timestamp", "id")).alias("first")
+    )
+    schema = counts.schema
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("touched", F.lit(True))
+        if batch_id:
+            old = _current_top(batch.sparkSession, out, schema, batch_id).drop("batch_id")
+            rows = rows.unionByName(old.withColumn("touched", F.lit(batch_id % WHOLE_EVERY == 0)))
+        # Of a user's old and new counts, the larger one is the new one.
+        rows = rows.groupBy("aid", "uid").agg(F.max("n").alias("n"), F.min("first").alias("first"), F.max("touched").alias("touched"))
+        by_ad = Window.partitionBy("aid")
+        rows = rows.withColumn("rank", F.row_number().over(by_ad.orderBy(F.desc("n"), "first")))
+        top = rows.withColumn("touched", F.max("touched").over(by_ad)).where((F.col("rank") <= k) & F.col("touched"))
+        # A batch repeated after a stop replaces its own folder, and reads only those before it.
+        top.select(schema.names).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(update)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return read_top_k_values(spark, out, schema)
+
+
+def read_top_k_values(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """``aid`` and ``top_uids``, the most frequent first, as integer text."""
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("order"), "first", "uid")))
+    return _current_top(spark, path, schema).groupBy("aid").agg(
+        F.transform(ranked, lambda x: x["uid"].cast("string")).alias("top_uids")
+    )
+
+
 def stream_latest_settings(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                            tz: str = "UTC") -> DataFrame:
     """Each ad's current targeting and schedule from the edit log stream,
@@ -205,6 +266,13 @@ SELECT aid, request_day, count(*) AS imp, avg(bid) AS bid, count(DISTINCT bid) A
 FROM log GROUP BY aid, request_day
 """
 
+STREAM_TOP_K_VALUES_SQL = f"""
+WITH log AS ({LOG_SQL}),
+counts AS (SELECT aid, coalesce(uid, -1) AS uid, count(*) AS n, min((request_timestamp, id)) AS first FROM log GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY aid ORDER BY n DESC, first) AS rank FROM counts)
+SELECT aid, list(CAST(uid AS VARCHAR) ORDER BY rank) AS top_uids FROM ranked WHERE rank <= 20 GROUP BY aid
+"""
+
 STREAM_LATEST_SETTINGS_SQL = f"""
 WITH ops AS ({OPS_SQL})
 SELECT aid, arg_max(value, seq) FILTER (WHERE field = 3) AS crowd_direction,
