@@ -169,11 +169,11 @@ GROUP_COUNT_VALUES = {
 }
 
 
-def group_feature_table(train: DataFrame, score: DataFrame) -> DataFrame:
+def group_feature_table(train: DataFrame, score: DataFrame, keys: list[str] = GROUP_SIZE_KEYS) -> DataFrame:
     """Long ``(feature, key_value, value)`` of the group sizes and counts over
     the training rows plus the distinct configurations of the rows to score."""
     parts = []
-    for key in GROUP_SIZE_KEYS:
+    for key in keys:
         values = GROUP_COUNT_VALUES.get(key, [])
         parts.append(groups.group_counts(train, key, values))
         parts.append(groups.group_counts(score.select(key).distinct(), key, []))
@@ -199,10 +199,10 @@ def attach_top_k_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
     return out
 
 
-def attach_group_features(rows: DataFrame, table: DataFrame) -> DataFrame:
+def attach_group_features(rows: DataFrame, table: DataFrame, keys: list[str] = GROUP_SIZE_KEYS) -> DataFrame:
     """Join every group feature to ``rows`` by its key (pivoted once per key)."""
     out = rows
-    for key in GROUP_SIZE_KEYS:
+    for key in keys:
         names = [c for c in GROUP_FEATURE_COLUMNS if c.startswith(f"{key}_")]
         wide = table.where(F.col("feature").isin(names)).groupBy(F.col("key_value").alias(key)) \
             .pivot("feature", names).agg(F.first("value"))

@@ -71,8 +71,10 @@ def training_samples(spark: SparkSession, root: str, last_day: int = FINAL_LAST_
 
 
 def holdout_samples(spark: SparkSession, root: str, seed: int = 2019, tz: str = "UTC") -> DataFrame:
+    # The replayed edit log is looked up for real rows and made-up bids, so it is written once.
+    replayed = cut_lineage(daily_settings(spark, root, tz), "daily-settings")
     return samples.holdout_samples(
-        impressions(spark, root, tz, HOLDOUT_DAY, HOLDOUT_DAY), operations(spark, root, tz), daily_settings(spark, root, tz),
+        impressions(spark, root, tz, HOLDOUT_DAY, HOLDOUT_DAY), operations(spark, root, tz), replayed,
         static(spark, root), HOLDOUT_DAY, seed,
     )
 

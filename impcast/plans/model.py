@@ -3,8 +3,8 @@
 ``split_features`` derives every tabular feature for one split: the training
 samples get as-of history and out-of-fold target statistics, the rows to score
 get the latest history and full target statistics, and both get group counts,
-targeting list sizes and schedule slot counts. The learned forecasters then
-fit gradient-boosted trees on these columns.
+targeting lists and schedule flags with their sizes. The learned forecasters
+then fit gradient-boosted trees on the numeric columns.
 """
 
 from __future__ import annotations
@@ -31,57 +31,68 @@ OTHER_COLUMNS = ["periods_cont", "create_timestamp", "good_type", "ad_type_id"]
 FEATURE_COLUMNS = (
     HISTORY_COLUMNS + TARGET_STAT_COLUMNS + features.GROUP_FEATURE_COLUMNS + TARGETING_SIZE_COLUMNS + OTHER_COLUMNS
 )
+#: Token lists and half-hour flags of each row's own settings; null where these can't be read.
+TARGETING_LISTS = [f"targeting_{k}" for k in P.TARGETING_KEYS]
+SETTINGS_LISTS = [*TARGETING_LISTS, "periods_on"]
+#: Categories of a row, besides its lists.
+CATEGORY_COLUMNS = ["crowd_direction", "delivery_periods", "sizes"]
 SCORE_CONTEXT = ["aid", "good_id", "advertiser", "good_type", "ad_type_id", "ad_size", "create_timestamp",
                  "crowd_direction", "delivery_periods", "wday"]
 
 
-def _settings_columns(rows: DataFrame) -> DataFrame:
-    """Targeting list sizes ('all' counts 0) and the weekday's schedule slot count."""
-    lists = P.targeting_lists("crowd_direction")
-    sizes = [
-        F.when(F.col("crowd_direction").isNull() | ~P.targeting_is_valid("crowd_direction"), F.lit(None))
-        .otherwise(F.when(F.array_contains(lists[k], "all"), F.lit(0)).otherwise(F.size(lists[k])))
-        .alias(f"targeting_{k}_n")
-        for k in P.TARGETING_KEYS
-    ]
+def settings_columns(rows: DataFrame) -> DataFrame:
+    """Targeting lists with their sizes ('all' counts 0), the weekday's schedule
+    flags with their number, and the creative sizes as tokens."""
+    readable = P.targeting_is_valid("crowd_direction")
+    lists = {k: F.when(readable, x) for k, x in P.targeting_lists("crowd_direction").items()}
+    sizes = [F.when(F.array_contains(x, "all"), F.lit(0)).otherwise(F.size(x)) for x in lists.values()]
     mask = P.schedule_mask("delivery_periods", F.col("wday"))
-    cont = F.when((mask >= 0) & (mask < F.lit(1 << P.SCHEDULE_SLOTS)), F.bit_count(mask)).alias("periods_cont")
-    return rows.select("*", *sizes, cont)
+    mask = F.when((mask >= 0) & (mask < F.lit(1 << P.SCHEDULE_SLOTS)), mask)
+    creative = F.col("ad_size") if rows.schema["ad_size"].dataType.typeName() == "array" else F.array(F.col("ad_size").cast("string"))
+    return rows.select(
+        "*", *[x.alias(f"targeting_{k}") for k, x in lists.items()],
+        *[F.when(readable, n).alias(c) for c, n in zip(TARGETING_SIZE_COLUMNS, sizes)],
+        F.when(mask.isNotNull(), P.schedule_flags(mask)).alias("periods_on"), F.bit_count(mask).alias("periods_cont"),
+        creative.alias("sizes"),
+    )
 
 
 def split_features(
     spark: SparkSession, root: str, last_day: int, score: DataFrame, score_keys: list[str], seed: int = 2019,
 ) -> tuple[DataFrame, DataFrame]:
-    """``(train, score)`` tables with :data:`FEATURE_COLUMNS` for one split.
+    """``(train, score)`` tables with :data:`FEATURE_COLUMNS`, :data:`SETTINGS_LISTS`
+    and :data:`CATEGORY_COLUMNS` for one split.
 
     ``train`` is the split's training samples (label ``imp`` kept); ``score``
     must carry ``score_keys`` and :data:`SCORE_CONTEXT`. History and target
     statistics only see log days and samples up to ``last_day``.
     """
-    # Shared intermediates are ad-day sized; they are materialised in the
-    # checkpoint folder once instead of being recomputed by every branch.
-    train = cut_lineage(inputs.training_samples(spark, root, last_day))
-    score = cut_lineage(score)
+    # Every table that several joins read is written first, so the log is read
+    # twice (samples, measures) however many features are attached.
+    train = cut_lineage(inputs.training_samples(spark, root, last_day), "samples")
+    score = cut_lineage(score, "rows-to-score")
     log_rows = inputs.measure_log(spark, root, last_day)
-    daily = cut_lineage(history.daily_means(log_rows))
+    daily = cut_lineage(history.daily_means(log_rows), "daily-means")
     medians = history.log_medians(log_rows)
 
-    train_f = train.join(history.history_as_of(train, daily, medians), ["aid", "request_day"], "left")
-    score_f = history.attach_history_latest(score, history.history_latest(daily, medians), medians)
-
-    with_folds = folds.assign_folds(train_f, ["aid", "request_day"], 5, seed, "target_folds")
+    train_f = cut_lineage(folds.assign_folds(train, ["aid", "request_day"], 5, seed, "target_folds"), "folded-samples")
+    seen = cut_lineage(history.history_as_of(train, daily, medians), "history")
+    score_f = history.attach_history_latest(score, cut_lineage(history.history_latest(daily, medians), "history"), medians)
     for key in target_stats.TARGET_KEYS:
-        with_folds = target_stats.attach_oof_target_stats(
-            with_folds, target_stats.oof_target_stats(with_folds, key), key)
-        score_f = target_stats.attach_full_target_stats(score_f, target_stats.full_target_stats(train, key), key)
-    train_f = with_folds.drop("fold")
-
-    table = features.group_feature_table(train, score)
-    train_f = _settings_columns(features.attach_group_features(train_f, table))
-    score_f = _settings_columns(features.attach_group_features(score_f, table))
-    keep_train = ["aid", "request_day", "imp", "bid", "good_id", "advertiser"] + FEATURE_COLUMNS
-    keep_score = list(dict.fromkeys(score_keys + ["good_id", "advertiser"] + FEATURE_COLUMNS))
-    return cut_lineage(train_f.select(*keep_train)), cut_lineage(score_f.select(*keep_score))
+        known = cut_lineage(target_stats.oof_target_stats(train_f.select(key, "imp", "fold"), key), "target-stats")
+        seen_key = cut_lineage(target_stats.full_target_stats(train, key), "target-stats")
+        train_f = target_stats.attach_oof_target_stats(train_f, known, key)
+        score_f = target_stats.attach_full_target_stats(score_f, seen_key, key)
+    train_f = train_f.join(seen, ["aid", "request_day"], "left")
+
+    for key in features.GROUP_SIZE_KEYS:
+        table = cut_lineage(features.group_feature_table(train, score, [key]), "group-features")
+        train_f, score_f = (features.attach_group_features(x, table, [key]) for x in (train_f, score_f))
+    train_f, score_f = settings_columns(train_f), settings_columns(score_f)
+    derived = ["good_id", "advertiser"] + FEATURE_COLUMNS + SETTINGS_LISTS + CATEGORY_COLUMNS
+    keep_score = list(dict.fromkeys(score_keys + derived))
+    train_f, score_f = train_f.select("aid", "request_day", "imp", "bid", *derived), score_f.select(*keep_score)
+    return cut_lineage(train_f, "train-features"), cut_lineage(score_f, "score-features")
 
 
 def holdout_rows(spark: SparkSession, root: str, seed: int = 2019) -> DataFrame:
@@ -97,7 +108,7 @@ LIST_COLUMNS = [f"{a}_{b}s" for a, b, _ in features.TOP_K_LISTS]
 VECTOR_COLUMNS = [f"seq_{f}" for f in embeddings.SEQUENCE_KEYS] + [f"graph_{i}" for i in embeddings.GRAPH_ITEMS]
 
 
-def _with_lists_and_vectors(rows: DataFrame, keys: list[str], lists: DataFrame, tables, mask_rate: float,
+def attach_lists_and_vectors(rows: DataFrame, keys: list[str], lists: DataFrame, tables, mask_rate: float,
                             seed: int) -> DataFrame:
     out = features.attach_top_k_lists(rows, lists)
     if tables is not None:
@@ -112,9 +123,10 @@ def build_model_features(spark: SparkSession, root: str, seed: int = 2019, with_
     rows (holdout split: nothing from day 17973 on) and the requests (final
     split), stacked with ``row_kind`` and their own keys.
 
-    Columns: the numeric features of :data:`FEATURE_COLUMNS`, the eleven top-k
-    lists and, unless ``with_embeddings`` is false, the five learned vectors
-    (blanked at random for 5% of training cells, never for rows to score).
+    Columns: the numeric features of :data:`FEATURE_COLUMNS`, the ten targeting
+    lists and 48 schedule flags, the categories, the eleven top-k lists and,
+    unless ``with_embeddings`` is false, the five learned vectors (blanked at
+    random for 5% of training cells, never for rows to score).
     """
     train, reqs = split_features(spark, root, inputs.FINAL_LAST_DAY, request_rows(spark, root), ["id", "aid", "bid"],
                                  seed)
@@ -124,10 +136,11 @@ def build_model_features(spark: SparkSession, root: str, seed: int = 2019, with_
     hold_lists = features.top_k_lists(spark, root, inputs.HOLDOUT_LAST_DAY)
     final_tables = embeddings.embedding_tables(spark, root, seed, inputs.FINAL_LAST_DAY) if with_embeddings else None
     hold_tables = embeddings.embedding_tables(spark, root, seed, inputs.HOLDOUT_LAST_DAY) if with_embeddings else None
-    train = _with_lists_and_vectors(train, ["aid", "request_day"], final_lists, final_tables, 0.05, seed)
-    reqs = _with_lists_and_vectors(reqs, ["id"], final_lists, final_tables, 0.0, seed)
-    hold = _with_lists_and_vectors(hold, ["aid", "variant"], hold_lists, hold_tables, 0.0, seed)
-    cols = (["row_kind", "aid", "request_day", "variant", "id", "bid"] + FEATURE_COLUMNS + LIST_COLUMNS
+    train = attach_lists_and_vectors(train, ["aid", "request_day"], final_lists, final_tables, 0.05, seed)
+    reqs = attach_lists_and_vectors(reqs, ["id"], final_lists, final_tables, 0.0, seed)
+    hold = attach_lists_and_vectors(hold, ["aid", "variant"], hold_lists, hold_tables, 0.0, seed)
+    cols = (["row_kind", "aid", "request_day", "variant", "id", "bid", "good_id", "advertiser"] + FEATURE_COLUMNS
+            + SETTINGS_LISTS + CATEGORY_COLUMNS + LIST_COLUMNS
             + (VECTOR_COLUMNS if with_embeddings else []))
     parts = [
         train.withColumn("row_kind", F.lit("train")),
