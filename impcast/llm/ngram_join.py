@@ -227,14 +227,19 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     grouped = postings.join(roots, postings["id"] == roots["node"], "left").select(
         "shingle", "id", (F.col("info") % 8).alias("shared"), F.coalesce("root", "id").alias("root")
     )
-    open_shingles = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    grouped = cut_lineage(grouped.join(open_shingles.select("shingle"), "shingle", "left_semi"), "open-postings")
-    grouped = grouped.join(sketches, "id")
-    crossing = grouped.alias("x").join(grouped.alias("y"), F.col("x.shingle") == F.col("y.shingle")).where(
+    # Shingles that stand in the very same sets count as one, as often as they are: a pair then meets a few times, not at each.
+    open_shingles = grouped.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.xxhash64(F.bit_xor(F.xxhash64("id")), F.count("*")).alias("holders")
+    ).where("low < high")
+    grouped = grouped.join(open_shingles.select("shingle", "holders"), "shingle").groupBy("holders", "id").agg(
+        F.count("*").alias("shingles"), F.first("shared").alias("shared"), F.first("root").alias("root")
+    )
+    grouped = cut_lineage(grouped, "open-postings").join(sketches, "id")
+    crossing = grouped.alias("x").join(grouped.alias("y"), F.col("x.holders") == F.col("y.holders")).where(
         (F.col("x.root") < F.col("y.root")) & _can_link("x", "y", percent)
     )
     crossing = crossing.groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(
-        F.count("*").alias("met"), F.first(F.least("x.shared", "y.shared")).alias("asked")
+        F.sum(F.least("x.shingles", "y.shingles")).alias("met"), F.first(F.least("x.shared", "y.shared")).alias("asked")
     )
     crossing = cut_lineage(crossing.where("met >= asked").select("a", "b"), "crossing")
     links = links.unionByName(_verified(crossing, docs, n, percent))
