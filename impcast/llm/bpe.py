@@ -266,10 +266,13 @@ def _encode(
 def encode_texts(docs: DataFrame, vocabulary: bytes, name: str = "ids", exact: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each ``text`` as a further column; a null text has none.
 
+    Columns that are already called so are replaced.
+
     With ``exact``, a column of that name tells whether the ids decode to the
     very text. It is found in the same pass, so that a task needs one Python
     worker with one set of states, not two.
     """
+    docs = docs.drop(name, *filter(None, [exact]))
     schema = StructType([*docs.schema.fields, StructField(name, ArrayType(IntegerType()))])
     if exact:
         schema = schema.add(exact, BooleanType())
@@ -290,7 +293,11 @@ def _lists(column: pa.ListArray) -> Iterator[list[int]]:
 
 
 def decode_ids(docs: DataFrame, vocabulary: bytes, ids: str = "ids", name: str = "decoded") -> DataFrame:
-    """``docs`` with the text of each list of token ids as a further column; null lists are empty."""
+    """``docs`` with the text of each list of token ids as a further column; null lists are empty.
+
+    A column that is already called so is replaced.
+    """
+    docs = docs.drop(name)
     schema = StructType([*docs.schema.fields, StructField(name, StringType())])
     return docs.mapInArrow(partial(_decode, vocabulary=vocabulary, ids=ids, name=name), schema)
 

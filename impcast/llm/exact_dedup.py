@@ -144,14 +144,15 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat both id and text count as copies too.
     """
     digest, rows = fresh_name(docs, "text_digest"), fresh_name(docs, "equal_rows")
+    kept_id, kept_digest = fresh_name(docs, "kept_id"), fresh_name(docs, "kept_digest")
     kept = duplicate_groups(docs).where("kept").groupBy(
-        F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest")
+        F.col("doc_id").alias(kept_id), F.unhex("text_sha256").alias(kept_digest)
     ).agg(F.count("*").alias(rows))
     kept = cut_lineage(kept, "kept")
     schema = StructType([*docs.schema.fields, StructField(digest, BinaryType())])
     marked = docs.mapInArrow(partial(_append_digest, name=digest), schema)
     found = marked.join(
-        kept, F.col(digest).eqNullSafe(F.col("kept_digest")) & marked["doc_id"].eqNullSafe(F.col("kept_id"))
+        kept, F.col(digest).eqNullSafe(F.col(kept_digest)) & marked["doc_id"].eqNullSafe(F.col(kept_id))
     )
     once = found.where(F.col(rows) == 1)
     if not kept.where(F.col(rows) > 1).isEmpty():

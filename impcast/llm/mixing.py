@@ -106,11 +106,11 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: Sequence[float] = SOUR
 
     Rows that share an id get the copies drawn for the id's first row.
     """
-    name = fresh_name(docs, "copies")
-    drawn = draw_copies(document_sizes(docs), seed, weights).groupBy(F.col("doc_id").alias(f"{name}_id")).agg(
+    name, drawn_id = fresh_name(docs, "copies"), fresh_name(docs, "drawn_id")
+    drawn = draw_copies(document_sizes(docs), seed, weights).groupBy(F.col("doc_id").alias(drawn_id)).agg(
         F.max("copies").cast("int").alias(name)
     )
-    taken = docs.join(drawn.where(F.col(name) > 0), F.col("doc_id").eqNullSafe(F.col(f"{name}_id")))
+    taken = docs.join(drawn.where(F.col(name) > 0), F.col("doc_id").eqNullSafe(F.col(drawn_id)))
     return taken.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)))).select(docs.columns)
 
 

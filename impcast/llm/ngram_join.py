@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impcast.llm.components import connected_components
-from impcast.llm.text import fresh_name, mix, pieces, prefix_sums, read_documents, span_hashes, words
+from impcast.llm.text import fresh_name, join_on, mix, pieces, prefix_sums, read_documents, span_hashes, words
 from impcast.runtime import bounded_count, cut_lineage
 
 #: Counters of the frequency sketch (4 MB in all), however many shingles there are.
@@ -185,7 +185,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Documents link at a Jaccard similarity of ``percent`` / 100 or more, and
     ``component_id`` is the smallest id that links lead to. Null texts and
     texts without words have no shingles and stand alone. Repeated rows give
-    repeated rows; null ids stand alone as well.
+    repeated rows. Null ids, and ids that different texts share, stand alone.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     frequencies = shingle_frequencies(docs, n)
@@ -193,11 +193,15 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         partial(_signatures, n=n, percent=percent, frequencies=frequencies),
         f"doc_id long, size long, key binary, shared int, prefix array<long>, {', '.join(f'{c} long' for c in PARITY)}",
     ), "signatures")
+    repeated = _repeats(rows)
+    if repeated:
+        texts = rows.groupBy("doc_id").agg(F.count_distinct(F.coalesce("key", F.lit(b""))).alias("texts"))
+        rows = join_on(rows, texts, ["doc_id"]).withColumn("key", F.when(F.col("texts") == 1, F.col("key"))).drop("texts")
     sets = cut_lineage(
         rows.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("id")), "sets"
     )
     first_rows = rows.join(_few(sets.select("id")), F.col("doc_id") == F.col("id"), "left_semi")
-    if _repeats(rows):
+    if repeated:
         first_rows, docs = first_rows.dropDuplicates(["doc_id"]), docs.dropDuplicates(["doc_id"])
     # Size and shingles to share travel as one number, which makes the many postings smaller.
     postings = first_rows.select(

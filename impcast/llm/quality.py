@@ -130,7 +130,9 @@ def score_quality(docs: DataFrame, weights: bytes, name: str = "score") -> DataF
     """``docs`` with the probability of good quality, from 0 to 1, as a further column.
 
     Null texts count as empty; these get the score of the model's bias alone.
+    A column that is already called so is replaced.
     """
+    docs = docs.drop(name)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return docs.mapInArrow(partial(_score, weights=weights, text="text", name=name), f"{fields}, `{name}` double")
 
