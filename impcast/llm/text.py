@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text hashed at once; the work arrays take some 60 bytes per byte of text.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 _PIECE_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
