@@ -38,7 +38,8 @@ MOST_SHARED = 6
 VERIFY_COST = 20
 
 #: 64-bit words of a set's parity sketch: bit k tells whether an odd number of its shingles fall to k.
-PARITY = [f"parity{i}" for i in range(4)]
+#: Differences that fall to the same bit hide each other, so the bits must outnumber those of usual texts by far.
+PARITY = [f"parity{i}" for i in range(16)]
 
 #: Most document ids that are broadcast (some 30 MB); more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
