@@ -91,10 +91,10 @@ def size_tokens(c: Column | str, missing: str = "-1") -> Column:
     )
 
 
-def op_day(op_time: Column | str, tz: str = "UTC") -> Column:
-    """Day number (UTC days since 1970-01-01) of an edit time.
+def op_second(op_time: Column | str, tz: str = "UTC") -> Column:
+    """Seconds from 1970-01-01 UTC to an edit time.
 
-    ``'0'`` is day 0. Otherwise the text is a ``yyyyMMddHHmmss`` wall-clock time in
+    ``'0'`` is second 0. Otherwise the text is a ``yyyyMMddHHmmss`` wall-clock time in
     ``tz``; the impossible date 20190230 is read as 20190301 00:00:00. Any other
     unreadable text gives null.
     """
@@ -104,9 +104,13 @@ def op_day(op_time: Column | str, tz: str = "UTC") -> Column:
     ts = F.try_to_timestamp(
         F.concat(repaired, F.lit(" " + tz)), F.lit("yyyyMMddHHmmss VV")
     )
-    parsed = F.floor(F.unix_seconds(ts) / 86400).cast("long")
     readable = repaired.rlike(r"^[0-9]{14}$")
-    return F.when(t == "0", F.lit(0).cast("long")).when(readable, parsed)
+    return F.when(t == "0", F.lit(0).cast("long")).when(readable, F.unix_seconds(ts))
+
+
+def op_day(op_time: Column | str, tz: str = "UTC") -> Column:
+    """Day number (UTC days since 1970-01-01) of an edit time, null where ``op_second`` is."""
+    return F.floor(op_second(op_time, tz) / 86400).cast("long")
 
 
 def schedule_is_valid(c: Column | str) -> Column:
