@@ -26,10 +26,11 @@ from pyspark.sql import types as T
 
 from impcast.functions import parsing as P
 from impcast.functions.calendar import calendar_columns
+from impcast.plans import inputs, serving
 from impcast.plans.samples import LOG_SQL, OPS_SQL
 from impcast.runtime import checkpoint_root
 from impcast.sources import schemas
-from impcast.sources.readers import FLOAT_MEASURES, table_path
+from impcast.sources.readers import FLOAT_MEASURES, clean_ad_requests, table_path
 
 LATENESS = "2 days"
 
@@ -157,6 +158,30 @@ def read_ad_day_counts(spark: SparkSession, path: str, schema: T.StructType | No
     )
 
 
+def stream_request_forecasts(spark: SparkSession, root: str, forecaster: str | None = None, out: str | None = None,
+                             checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Forecast ad requests as they arrive, with a forecaster that was saved once.
+
+    ``forecaster`` is the folder it was saved in; one is trained there if it holds
+    none. Each request is forecast from its own row and the saved tables alone.
+    """
+    out, checkpoint = _paths(spark, "request_forecasts", root, out, checkpoint)
+    path = forecaster or f"{out}-forecaster"
+    if not serving.is_saved(spark, path):
+        serving.save_forecaster(spark, root, path)
+    saved = serving.load_forecaster(spark, path)
+    requests = clean_ad_requests(_stream(spark, root, "ad_requests", files_per_trigger)).withColumn("wday", F.lit(inputs.REQUEST_WDAY))
+    write = _write_batch(out, [])
+
+    def forecast(batch: DataFrame, batch_id: int) -> None:
+        write(saved.forecast(batch).select("id", "aid", "bid", "nn_preds"), batch_id)
+
+    query = requests.writeStream.foreachBatch(forecast).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _run(query)
+    schema = T.StructType([*requests.select("id", "aid", "bid").schema.fields, T.StructField("nn_preds", T.DoubleType())])
+    return _read_sink(spark, out, schema).drop("batch_id").dropDuplicates(["id"])
+
+
 #: Every so many batches, a top-k table is written whole, and readers start from there.
 WHOLE_EVERY = 20
 
