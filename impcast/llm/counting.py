@@ -4,6 +4,8 @@ Each shard asks with its distinct keys, cut into buckets by hash range. A
 bucket adds the counts up and answers with one bit a key and the totals that
 differ from the shard's own counts. Keys are never sent back: a shard knows
 their order. Frequent keys are one entry a shard, so none makes a bucket large.
+Only buckets that have keys are sent, so there are never more rows than keys,
+however many shards and buckets there are.
 """
 
 from __future__ import annotations
@@ -26,16 +28,18 @@ def _from_planes(data: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket's part of sorted keys begins and the last one ends."""
-    firsts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-    return np.append(np.searchsorted(keys, firsts), len(keys))
+def bucket_bounds(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that sorted keys fall into, and where each one's part begins and the last one ends."""
+    half = np.uint64(32)
+    own = ((keys >> half) * np.uint64(buckets) >> half).astype(np.int32)
+    firsts = np.flatnonzero(np.diff(own, prepend=-1))
+    return own[firsts], np.append(firsts, len(keys))
 
 
-def pack_keys(keys: np.ndarray, buckets: int) -> list[bytes]:
-    """Sorted keys as one value a bucket, each key as its distance from the one before."""
-    at = bucket_bounds(keys, buckets)
-    return [_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(at, at[1:])]
+def pack_keys(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[bytes]]:
+    """Buckets of sorted keys, and the keys of each as one value: their distances from the one before."""
+    numbers, at = bucket_bounds(keys, buckets)
+    return numbers, [_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(at, at[1:])]
 
 
 def unpack_keys(data: pa.Scalar) -> np.ndarray:
@@ -44,11 +48,11 @@ def unpack_keys(data: pa.Scalar) -> np.ndarray:
 
 def ask(shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
     """A shard's distinct sorted keys and how often it has each of them."""
-    at = bucket_bounds(keys, buckets)
+    numbers, packed = pack_keys(keys, buckets)
+    _, at = bucket_bounds(keys, buckets)
     counts = counts.astype(np.uint64)
     return pa.table({
-        "bucket": pa.array(range(buckets), pa.int32()), "shard": pa.array([shard] * buckets, pa.int32()),
-        "keys": pa.array(pack_keys(keys, buckets), pa.binary()),
+        "bucket": pa.array(numbers), "shard": pa.array([shard] * len(numbers), pa.int32()), "keys": pa.array(packed, pa.binary()),
         "counts": pa.array([_planes(counts[a:b]) for a, b in zip(at, at[1:])], pa.binary()),
     })
 
@@ -75,8 +79,9 @@ def answer(asked: DataFrame) -> DataFrame:
 
 def take_totals(keys: np.ndarray, counts: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
     """The counts of a shard's keys over all shards."""
-    at, totals = bucket_bounds(keys, buckets), counts.astype(np.int64)
+    numbers, at = bucket_bounds(keys, buckets)
+    places, totals = {int(b): i for i, b in enumerate(numbers)}, counts.astype(np.int64)
     for bucket, changed, sent in zip(answers["bucket"].to_pylist(), answers["changed"], answers["totals"]):
-        own = totals[at[bucket] : at[bucket + 1]]
+        own = totals[at[places[bucket]] : at[places[bucket] + 1]]
         own[np.unpackbits(np.frombuffer(changed.as_buffer(), np.uint8), count=len(own)).astype(bool)] = _from_planes(sent)
     return totals

@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 
 from impcast.llm import (
-    bpe, components, exact_dedup, fingerprints, fuse_filter, language_model, license_scan, line_dedup, mixing,
+    bpe, components, counting, exact_dedup, fingerprints, fuse_filter, language_model, license_scan, line_dedup, mixing,
     ngram_join, quality, substring_dedup,
 )
 from pyspark.sql import functions as F
@@ -99,15 +99,52 @@ def test_repeated_strings(docs, plain, monkeypatch):
 
 
 def test_language_model(docs, plain, monkeypatch):
+    """Against a model of plain dictionaries that looks back two words."""
     monkeypatch.setattr(language_model, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(language_model, "_LANE", 50)
     tokens = {i: [*x.translate(LOWER).split(), None] for i, x in plain.items()}
-    known = Counter(w for i, x in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in x)
+    learned = [x for i, x in tokens.items() if zlib.crc32(str(i).encode()) % 10]
+    known = Counter(w for x in learned for w in x)
+    pairs = Counter(p for x in learned for p in zip([None, *x], x))
+    often = lambda a, b, c: pairs[a, b] > 1 and pairs[b, c] > 1
+    triples = Counter(t for x in learned for t in zip([None, *x], x, x[1:]) if often(*t))
+    begun = Counter()
+    for (a, b, _), n in triples.items():
+        begun[a, b] += n
+    letters = np.ones((256, 256))
+    for w, n in known.items():
+        spelt = f" {w or ''} ".encode()
+        for a, b in zip(spelt, spelt[1:]):
+            letters[a, b] += n
+    letters /= letters.sum(1, keepdims=True)
     total = sum(known.values())
+
+    def chance(a, b, w):
+        if known[w]:
+            p = max(known[w] - 0.5, 0.5) / total
+        else:
+            spelt = f" {w} ".encode()
+            share = len(known) * np.prod([letters[x] for x in zip(spelt, spelt[1:])])
+            p = 0.5 / total * share / (1 + share)
+        if known[b]:
+            p = 0.3 * pairs[b, w] / known[b] + 0.7 * p
+        return 0.3 * triples[a, b, w] / begun[a, b] + 0.7 * p if a != "start" and begun[a, b] else p
+
+    assert triples
     for r in language_model.score_texts(docs).collect():
         own = tokens[r.doc_id]
         base = sum(np.log10((known[w] + 0.1) / (total + 0.1 * (len(known) + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in known for w in own), total)
-        assert r.base_score == pytest.approx(base) and r.score < 0
+        assert r.base_score == pytest.approx(base)
+        assert r.score == pytest.approx(sum(np.log10(chance(*t)) for t in zip(["start", None, *own], [None, *own], own)))
+
+
+def test_only_buckets_with_keys_are_sent():
+    keys = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 500).astype(np.uint64))
+    for buckets in (1, 40, 10**6):
+        asked = counting.ask(3, keys, np.ones(len(keys)), buckets)
+        assert asked.num_rows <= min(buckets, len(keys))
+        assert np.array_equal(np.concatenate([counting.unpack_keys(x) for x in asked["keys"]]), keys)
 
 
 def test_unknown_words_are_less_likely_than_rare_ones(spark):
