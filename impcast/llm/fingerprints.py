@@ -19,8 +19,11 @@ SHINGLE_WORDS = 5
 #: Hashes keep 40 bits: few enough to store, enough to tell a document's shingles apart.
 HASH_BITS = 40
 
-#: Neighbouring documents that one task puts in order.
+#: Neighbouring documents that are put in order together. Of a very large corpus
+#: each run has more, as the bounds of all runs travel with the plan.
 RUN_ROWS = 2_000
+MOST_RUNS = 16_384
+_BOUNDS_TOGETHER = 128
 
 
 def sketch(text: Column, k: int = SKETCH_SIZE, n: int = SHINGLE_WORDS) -> Column:
@@ -83,23 +86,42 @@ def decode(fingerprint: Column) -> Column:
     return F.when(F.length(digits) > 0, found).otherwise(F.array().cast("array<bigint>"))
 
 
+def run_of(docs: DataFrame) -> Column:
+    """Number of the run that a document belongs to, ascending with ``doc_id``.
+
+    The bounds are quantiles of the ids, so runs are alike in size however the
+    ids are spread. Null ids have a run of their own.
+    """
+    runs = min(MOST_RUNS, 1 + docs.count() // RUN_ROWS)
+    shares = [i / runs for i in range(1, runs)] or [0.5]
+    bounds = sorted({*(docs.agg(F.percentile_approx("doc_id", shares, 20 * runs)).first()[0] or [0])})
+    # Searched in two steps, each over few bounds.
+    groups = [bounds[i : i + _BOUNDS_TOGETHER] for i in range(0, len(bounds), _BOUNDS_TOGETHER)]
+    array = lambda numbers: f"array({', '.join(f'{x}L' for x in numbers)})"
+    below = lambda among: F.size(F.filter(among, lambda bound: bound < F.col("doc_id")))
+    group = F.greatest(below(F.expr(array(g[0] for g in groups))) - 1, F.lit(0))
+    within = below(F.get(F.expr(f"array({', '.join(map(array, groups))})"), group))
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(group * _BOUNDS_TOGETHER + within)
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, ``sketch`` of each document, and ``next_text``,
     ``next_sketch`` of the one with the next smaller id, after the last the first.
 
     Runs of neighbouring ids are ordered in one task each; the first document
-    of each run is also sent to the run before it.
+    of each run is also sent to the run before it. Null texts are empty, and
+    repeated ids follow each other in any order.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows, low, high = docs.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) * RUN_ROWS // max(1, rows)))
-    docs = docs.withColumn("run", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1)))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = docs.withColumn("run", run_of(docs))
     heads = docs.groupBy("run").agg(F.max("doc_id").alias("head_id"))
     by_run = Window.orderBy(F.desc("run"))
     first = F.max("head_id").over(Window.partitionBy())
     heads = heads.select("run", F.coalesce(F.lead("head_id").over(by_run), first).alias("head_id"))
+    # At most one row a run, so texts need not move to find them.
+    heads = F.broadcast(heads.withColumnRenamed("run", "head_run"))
     follow = docs.select("doc_id", F.col("text").alias("head_text")).join(heads, F.col("doc_id") == F.col("head_id"))
-    follow = follow.select(F.col("run").alias("head_run"), "head_text", sketch(F.col("head_text")).alias("head_sketch"))
+    follow = follow.dropDuplicates(["head_run"]).select("head_run", "head_text", sketch(F.col("head_text")).alias("head_sketch"))
     order = Window.partitionBy("run").orderBy(F.desc("doc_id"))
     ordered = docs.withColumn("lead_text", F.lead("text").over(order)).withColumn("sketch", sketch(F.col("text")))
     ordered = ordered.withColumn("lead_sketch", F.lead("sketch").over(order))
