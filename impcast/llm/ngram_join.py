@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impcast.llm.components import connected_components
-from impcast.llm.text import fresh_name, join_on, mix, pieces, prefix_sums, read_documents, span_hashes, words
+from impcast.llm.text import bound_batches, fresh_name, join_on, mix, pieces, prefix_sums, read_documents, span_hashes, words
 from impcast.runtime import bounded_count, cut_lineage
 
 #: Counters of the frequency sketch (4 MB in all), however many shingles there are.
@@ -188,6 +188,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     texts without words have no shingles and stand alone. Repeated rows give
     repeated rows. Null ids, and ids that different texts share, stand alone.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     frequencies = shingle_frequencies(docs, n)
     rows = cut_lineage(docs.mapInArrow(

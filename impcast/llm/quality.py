@@ -10,7 +10,6 @@ tasks that score all documents as sparse dot products.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impcast.llm.text import fresh_name, id_remainder, mix, pieces, prefix_sums, read_documents, span_hashes
+from impcast.llm.text import bound_batches, fresh_name, id_remainder, mix, pieces, prefix_sums, read_documents, span_hashes
 
 #: Weights of the model, one for each hash value.
 FEATURE_BITS = 18
@@ -115,26 +114,29 @@ def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
     return bytes(model[0]) if model else bytes(4 * ((1 << FEATURE_BITS) + 1))
 
 
-def _score(batches: Iterator[pa.RecordBatch], weights: bytes, text: str, name: str) -> Iterator[pa.RecordBatch]:
-    w = np.frombuffer(weights, np.float32).astype(float)
-    for batch in batches:
-        sums = np.zeros(batch.num_rows)
-        for first, data, offsets in pieces(batch[text]):
-            features, rows = _features(data, offsets)
-            n = len(offsets) - 1
-            sums[first : first + n] = np.bincount(rows, w[features], n) / np.sqrt(np.maximum(1, np.bincount(rows, minlength=n)))
-        yield batch.append_column(name, pa.array(1 / (1 + np.exp(-np.clip(sums + w[-1], -30, 30)))))
+def _scorer(weights: bytes):
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        w = np.frombuffer(weights, np.float32).astype(float)
+        for texts in batches:
+            sums = np.zeros(len(texts))
+            for first, data, offsets in pieces(texts):
+                features, rows = _features(data, offsets)
+                n = len(offsets) - 1
+                sums[first : first + n] = np.bincount(rows, w[features], n) / np.sqrt(np.maximum(1, np.bincount(rows, minlength=n)))
+            yield pa.array(1 / (1 + np.exp(-np.clip(sums + w[-1], -30, 30))))
+
+    return score
 
 
 def score_quality(docs: DataFrame, weights: bytes, name: str = "score") -> DataFrame:
     """``docs`` with the probability of good quality, from 0 to 1, as a further column.
 
     Null texts count as empty; these get the score of the model's bias alone.
-    A column that is already called so is replaced.
+    A column that is already called so is replaced. Only texts go to Python.
     """
-    docs = docs.drop(name)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(partial(_score, weights=weights, text="text", name=name), f"{fields}, `{name}` double")
+    bound_batches(docs.sparkSession)
+    return docs.drop(name).withColumn(name, _scorer(weights)(F.col("text").cast("string")))
 
 
 def read_quality_labels(spark: SparkSession, folder: str) -> DataFrame:

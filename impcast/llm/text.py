@@ -19,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 PIECE_BYTES = 1 << 17
 _PIECE_ROWS = 1000
 
+#: Bytes of rows that Spark hands to Python at once; a longer row is a batch alone.
+BATCH_BYTES = 8 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -34,9 +37,22 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([home, *filter(None, paths)])
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of bounded size, however long they are.
+
+    A batch is as many rows as the session says by default, whatever their
+    size. A lower bound that the session already has stays.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    in_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if in_bytes(spark.conf.get(setting)) > BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder."""
     ship_package(spark)
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
