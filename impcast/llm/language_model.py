@@ -35,15 +35,16 @@ from impcast.llm.counting import ASK_SCHEMA, answer, ask, pack_keys, take_totals
 from impcast.llm.text import mix, pieces, prefix_sums, read_documents, span_hashes, words
 
 #: Bytes of text that one task scores together.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 12_000_000
 
 #: Share of an arc's probability that comes from the words seen after its state,
 #: and what each known word cedes to unknown ones, in occurrences.
 FOLLOWER_SHARE = 0.3
 DISCOUNT = 0.5
 
-#: Times that both pairs of a triple must be seen for it to count.
-PAIR_TIMES = 2
+#: Times that both pairs of a triple must be seen for it to count. Rarer triples
+#: are most of all, and tell little that the pairs don't.
+PAIR_TIMES = 8
 
 #: Tokens that each of the parallel readers of a shard takes.
 _LANE = 256
@@ -220,8 +221,8 @@ class _Triples:
     context: np.ndarray
 
 
-def _find_triples(shard: _Shard, totals: np.ndarray) -> _Triples:
-    often = totals[shard.pair] >= PAIR_TIMES
+def _find_triples(shard: _Shard, totals: np.ndarray, pair_times: int) -> _Triples:
+    often = totals[shard.pair] >= pair_times
     at = 1 + np.flatnonzero(often[:-1] & (shard.word[:-1] != shard.end))
     whole = np.flatnonzero(often[at])
     contexts = mix(shard.keys[shard.pair[at - 1]] * np.uint64(37))
@@ -326,10 +327,12 @@ def _root_weights(shard: _Shard, totals: np.ndarray, texts: pa.Array, size: Corp
     return weights
 
 
-def _score(docs: pa.Table, first: pa.Table, second: pa.Table, folds: int, buckets: int, size: CorpusSize) -> pa.Table:
+def _score(
+    docs: pa.Table, first: pa.Table, second: pa.Table, folds: int, buckets: int, size: CorpusSize, pair_times: int
+) -> pa.Table:
     shard = _read_shard(docs, folds)
     totals = take_totals(shard.keys, shard.counts, first, buckets)
-    triples = _find_triples(shard, totals)
+    triples = _find_triples(shard, totals, pair_times)
     further = take_totals(triples.keys, triples.counts, second, buckets)
     root_weight = _root_weights(shard, totals, docs["text"].combine_chunks(), size)
     weights = _build(shard, totals, triples, further, root_weight).walk(shard.word)
@@ -343,7 +346,7 @@ def _score(docs: pa.Table, first: pa.Table, second: pa.Table, folds: int, bucket
     })
 
 
-def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
+def score_texts(docs: DataFrame, folds: int = 10, pair_times: int = PAIR_TIMES) -> DataFrame:
     """Scores of all texts by a model of those that aren't held out.
 
     A document is held out if the CRC-32 of its id's text is divisible by
@@ -366,12 +369,12 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     def ask_triples(texts: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _read_shard(texts, folds)
-        triples = _find_triples(shard, take_totals(shard.keys, shard.counts, answers, buckets))
+        triples = _find_triples(shard, take_totals(shard.keys, shard.counts, answers, buckets), pair_times)
         return ask(texts["shard"][0].as_py(), triples.keys, triples.counts, buckets)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         of_round = [answers.filter(pc.equal(answers["round"], n)) for n in (1, 2)]
-        return _score(texts, *of_round, folds, buckets, size)
+        return _score(texts, *of_round, folds, buckets, size, pair_times)
 
     first = answer(dealt.applyInArrow(ask_pairs, ASK_SCHEMA))
     second = answer(dealt.cogroup(first.groupBy("shard")).applyInArrow(ask_triples, ASK_SCHEMA))

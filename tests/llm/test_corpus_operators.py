@@ -101,7 +101,6 @@ def test_repeated_strings(docs, plain, monkeypatch):
 def test_language_model(docs, plain, monkeypatch):
     """Against a model of plain dictionaries that looks back two words."""
     monkeypatch.setattr(language_model, "SHARD_BYTES", 3000)
-    monkeypatch.setattr(language_model, "_LANE", 50)
     tokens = {i: [*x.translate(LOWER).split(), None] for i, x in plain.items()}
     learned = [x for i, x in tokens.items() if zlib.crc32(str(i).encode()) % 10]
     known = Counter(w for x in learned for w in x)
@@ -131,7 +130,7 @@ def test_language_model(docs, plain, monkeypatch):
         return 0.3 * triples[a, b, w] / begun[a, b] + 0.7 * p if a != "start" and begun[a, b] else p
 
     assert triples
-    for r in language_model.score_texts(docs).collect():
+    for r in language_model.score_texts(docs, pair_times=2).collect():
         own = tokens[r.doc_id]
         base = sum(np.log10((known[w] + 0.1) / (total + 0.1 * (len(known) + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in known for w in own), total)
