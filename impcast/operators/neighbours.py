@@ -1,55 +1,75 @@
-"""Exact top-k set-similarity join: for each query set, the most similar known sets.
+"""Exact top-k set-similarity search: for each query set, the most similar known sets.
 
-Tokens are ranked from rare to frequent. A first search through each query's
-rarest tokens finds some neighbours, and the weakest of the best k tells how
-many tokens a better one must share. By then a query's most frequent tokens
-can be left out: sets that share nothing else are too different.
+Frequent tokens make almost every pair of sets share something, so pairs are
+never written as rows. Queries and known sets are dealt into blocks, and each
+pair of blocks is one group that counts common tokens in arrays. Only the best
+``k`` of each group leave it.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from impcast.runtime import cut_lineage
+from impcast.runtime import cut_lineage, dealt
 
-#: Rarest tokens of each query that the first search follows.
-FIRST_TOKENS = 2
+# The function below runs in Python workers, which need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Sets in one block, which bounds the memory of a group.
+QUERY_BLOCK, KNOWN_BLOCK = 10_000, 50_000
 
-def _candidates(queries: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` known sets among those that share one of the ``probe`` tokens."""
-    probes = queries.select("query", "tokens", "probe", F.explode("probe").alias("token"), "least")
-    # A pair meets at each probe token that both have; only the first counts.
-    met = probes.join(postings, "token").where(F.get(F.array_intersect("probe", "known_tokens"), F.lit(0)) == F.col("token"))
-    shared = F.size(F.array_intersect("tokens", "known_tokens"))
-    similarity = shared / (F.size("tokens") + F.size("known_tokens") - shared)
-    best = Window.partitionBy("query").orderBy(F.desc("similarity"), "known")
-    return met.select("query", "known", similarity.alias("similarity"), "least").where("similarity >= least").withColumn(
-        "rank", F.row_number().over(best)
-    ).where(F.col("rank") <= k)
+
+def _best(queries: pa.Table, known: pa.Table, k: int) -> pa.Table:
+    """The ``k`` sets of ``known`` most similar to each of ``queries``, by common tokens in all tokens of both."""
+    asked, sets = (x["tokens"].combine_chunks() for x in (queries, known))
+    ids, sizes = known["known"].to_numpy(), pc.list_value_length(sets).to_numpy(zero_copy_only=False)
+    codes = pa.concat_arrays([sets.flatten(), asked.flatten()]).dictionary_encode().indices.to_numpy()
+    of_known, of_asked = np.split(codes, [sizes.sum()])
+    # The sets that hold each token, one token after the other.
+    holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(of_known, kind="stable")]
+    ends = np.cumsum(np.bincount(of_known, minlength=codes.max(initial=-1) + 1))
+    rows, found, similarity = [], [], []
+    at = 0
+    for row, size in enumerate(pc.list_value_length(asked).to_pylist()):
+        common = np.zeros(len(ids), np.int32)
+        for token in of_asked[at : at + size]:
+            common[holders[ends[token - 1] if token else 0 : ends[token]]] += 1
+        at += size
+        near = np.flatnonzero(common)
+        score = common[near] / (size + sizes[near] - common[near])
+        if len(near) > k:
+            enough = score >= np.partition(score, -k)[-k]
+            near, score = near[enough], score[enough]
+        best = np.lexsort((ids[near], -score))[:k]
+        rows += [row] * len(best)
+        found.append(near[best])
+        similarity.append(score[best])
+    places = np.concatenate(found) if found else np.zeros(0, int)
+    return pa.table({
+        "query": queries["query"].take(pa.array(rows, pa.int64())), "known": known["known"].take(pa.array(places, pa.int64())),
+        "similarity": pa.array(np.concatenate(similarity) if found else [], pa.float64()),
+    })
 
 
 def most_similar(queries: DataFrame, known: DataFrame, k: int = 10) -> DataFrame:
     """``query``, ``known``, ``similarity`` and ``rank`` of up to ``k`` known sets for each query set.
 
-    Both tables have an id (``query``, ``known``) and ``tokens``, distinct texts.
-    Similarity is the share of common tokens in all tokens of both and always
-    above 0; ties go to the smaller ``known``.
+    Both tables have an integer id (``query``, ``known``) and ``tokens``, distinct
+    texts. Similarity is the share of common tokens in all tokens of both and
+    always above 0; ties go to the smaller ``known``.
     """
-    frequency = known.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    ranked = queries.select("query", F.explode("tokens").alias("token")).join(frequency, "token").groupBy("query").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("n", "token"))), lambda x: x["token"]).alias("ordered")
-    )
-    queries = cut_lineage(queries.join(ranked, "query"), "queries")
-    wanted = queries.select(F.explode("ordered").alias("token")).distinct()
-    postings = known.select("known", F.col("tokens").alias("known_tokens"), F.explode("tokens").alias("token"))
-    postings = cut_lineage(postings.join(wanted, "token", "left_semi"), "postings")
-
-    first = queries.select("query", "tokens", F.slice("ordered", 1, FIRST_TOKENS).alias("probe"), F.lit(0.0).alias("least"))
-    weakest = _candidates(first, postings, k).where(F.col("rank") == k).select("query", F.col("similarity").alias("least"))
-    bounded = queries.join(weakest, "query", "left").withColumn("least", F.coalesce("least", F.lit(0.0)))
-    # A set at least that similar shares so many tokens that one of them is among the others' rarest.
-    needed = F.greatest(F.ceil(F.col("least") * F.size("tokens") - 1e-9), F.lit(1)).cast("int")
-    probe = F.slice("ordered", F.lit(1), F.greatest(F.size("tokens") - needed + 1, F.lit(1)))
-    return _candidates(bounded.select("query", "tokens", probe.alias("probe"), "least"), postings, k).drop("least")
+    queries, known = cut_lineage(queries.select("query", "tokens"), "queries"), cut_lineage(known.select("known", "tokens"), "known-sets")
+    queries, known = dealt(queries, "query", QUERY_BLOCK, known, "known", KNOWN_BLOCK)
+    schema = StructType([queries.schema["query"], known.schema["known"], StructField("similarity", DoubleType())])
+    blocks = ["left_block", "right_block"]
+    found = queries.groupBy(*blocks).cogroup(known.groupBy(*blocks)).applyInArrow(lambda a, b: _best(a, b, k), schema)
+    best = Window.partitionBy("query").orderBy(F.desc("similarity"), "known")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

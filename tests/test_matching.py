@@ -64,6 +64,19 @@ def test_most_similar_equals_brute_force(spark, seed):
     assert {tuple(r) for r in found.select("query", "known", "similarity", "rank").collect()} == wanted
 
 
+def test_most_similar_over_several_blocks(spark, monkeypatch):
+    # Every set holds the token x, so each query meets all known sets; only the best of each block may leave it.
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 4)
+    monkeypatch.setattr(neighbours, "KNOWN_BLOCK", 50)
+    queries = spark.createDataFrame([(q, ["x", f"t{q}"]) for q in range(12)], "query long, tokens array<string>")
+    known = spark.createDataFrame([(i, ["x", f"t{i % 100}"]) for i in range(400)], "known long, tokens array<string>")
+    found = neighbours.most_similar(queries, known, 5)
+    wanted = {(q, i + 1, k, 1.0) for q in range(12) for i, k in enumerate(range(q, 400, 100))}
+    wanted |= {(q, 5, int(q == 0), 1 / 3) for q in range(12)}
+    assert {tuple(r) for r in found.select("query", "rank", "known", "similarity").collect()} == wanted
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _write(spark, path, **tables):
     for name, rows in tables.items():
         spark.createDataFrame(rows, schemas.RAW_TABLES[name]).write.parquet(f"{path}/{name}.parquet")
