@@ -84,7 +84,7 @@ def cold_start_neighbours(spark: SparkSession, root: str, k: int = 10) -> DataFr
         (F.sum("imp") / F.count("*")).alias("daily_imp")
     ), "shown-ads")
     new = _ad_tokens(inputs.requests(spark, root), "ad_size_list").join(daily, "aid", "left_anti")
-    latest = settings.latest_settings(inputs.daily_settings(spark, root))
+    latest = settings.latest_settings(inputs.setting_periods(spark, root))
     known = _ad_tokens(inputs.static(spark, root), "ad_size").unionByName(_ad_tokens(latest, None)).join(daily, "aid", "left_semi")
     sets = lambda tokens, name: tokens.groupBy(F.col("aid").alias(name)).agg(F.collect_set("token").alias("tokens"))
     found = most_similar(sets(new, "query"), cut_lineage(sets(known, "known"), "known-ads"), k)

@@ -57,7 +57,7 @@ def _with_features(spark: SparkSession, root: str, days: DataFrame) -> DataFrame
     ops = inputs.operations(spark, root)
     static = inputs.static(spark, root).select("aid", *samples.STATIC_COLUMNS)
     rows = features_before(cut_lineage(days.join(static, "aid", "left"), "ad-days"))
-    rows = settings.settings_as_of(rows, settings.daily_settings(ops)).where("crowd_direction is not null and delivery_periods is not null")
+    rows = settings.settings_as_of(rows, settings.setting_periods(ops)).where("crowd_direction is not null and delivery_periods is not null")
     edited = ops.select("aid", F.col("op_day").alias("request_day")).distinct().withColumn("edited", F.lit(True))
     rows = rows.join(edited, ["aid", "request_day"], "left").withColumn("wday", weekday_of_day(F.col("request_day")))
     # Ads with settings are known to the edit log.

@@ -78,8 +78,8 @@ def build_daily_settings(spark: SparkSession, root: str, tz: str = "UTC", out: s
     out = (out or scratch_path(spark, "daily_settings")).rstrip("/")
     raw = readers.load_table(spark, root, "ad_operations")
     readers.ad_operation_rejects(raw, tz).write.mode("overwrite").parquet(f"{out}/rejects")
-    table = settings.daily_settings(readers.clean_ad_operations(raw, tz))
-    table.repartition("aid").sortWithinPartitions("aid", "request_day") \
+    periods = settings.setting_periods(readers.clean_ad_operations(raw, tz))
+    settings.by_day(periods.repartition("aid").sortWithinPartitions("aid", "request_day")) \
         .write.mode("overwrite").parquet(f"{out}/settings")
     return spark.read.parquet(f"{out}/settings")
 
@@ -116,12 +116,12 @@ def ad_day_rollup(spark: SparkSession, root: str) -> DataFrame:
 def settings_as_of(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Each ad-day of the log with the settings in force at the end of the previous day."""
     days = inputs.impressions(spark, root, tz).select("aid", "request_day").distinct()
-    return settings.settings_as_of(days, inputs.daily_settings(spark, root, tz))
+    return settings.settings_as_of(days, inputs.setting_periods(spark, root, tz))
 
 
 def latest_settings(spark: SparkSession, root: str, cutoff_day: int | None = None, tz: str = "UTC") -> DataFrame:
     """Each ad's settings on its latest settings day, optionally no later than ``cutoff_day``."""
-    return settings.latest_settings(inputs.daily_settings(spark, root, tz), cutoff_day)
+    return settings.latest_settings(inputs.setting_periods(spark, root, tz), cutoff_day)
 
 
 def holdout_eligible_ads(spark: SparkSession, root: str, day: int = inputs.HOLDOUT_DAY, tz: str = "UTC") -> DataFrame:

@@ -81,6 +81,24 @@ def test_daily_settings_example(spark):
     assert asof == {12: ("all", "P"), 13: ("age:1", "P")}
 
 
+def test_settings_have_one_row_a_change(spark):
+    ops = spark.createDataFrame(
+        [(1, 1, 5, 3, "all"), (1, 2, 5, 4, "P"), (1, 3, 12, 3, "age:1"), (1, 4, 20, 4, "Q"), (2, 5, 9, 4, "R")],
+        "aid long, seq long, op_day long, field long, value string",
+    )
+    periods = settings.setting_periods(ops, 10, 14)
+    assert {tuple(r) for r in periods.collect()} == {
+        (1, 0, 0, "all", None), (1, 5, 5, "all", "P"), (1, 10, 11, "all", "P"), (1, 12, 14, "age:1", "P"), (1, 20, 20, "age:1", "Q"),
+        (2, 0, 0, None, "R"), (2, 10, 14, None, "R"),
+    }
+    days = spark.createDataFrame([(a, d) for a in (1, 2, 3) for d in range(25)], "aid long, request_day long")
+    by_both = [settings.settings_as_of(days, s).orderBy("aid", "request_day").collect() for s in (periods, settings.by_day(periods))]
+    assert by_both[0] == by_both[1] and len(by_both[0]) == 75
+    for cutoff in (None, 13, 3):
+        by_both = [settings.latest_settings(s, cutoff).orderBy("aid").collect() for s in (periods, settings.by_day(periods))]
+        assert by_both[0] == by_both[1]
+
+
 def test_history_example(spark):
     log = spark.createDataFrame(
         [(1, 1, 10.0), (1, 1, 20.0), (1, 4, 40.0), (2, 2, 5.0)], "aid long, request_day long, bid double"
