@@ -12,12 +12,12 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from impcast.operators.tokens import index_tokens, lengths
 from impcast.runtime import cut_lineage, dealt
 
 # The function below runs in Python workers, which need not have this package.
@@ -30,18 +30,14 @@ QUERY_BLOCK, KNOWN_BLOCK = 10_000, 50_000
 def _best(queries: pa.Table, known: pa.Table, k: int) -> pa.Table:
     """The ``k`` sets of ``known`` most similar to each of ``queries``, by common tokens in all tokens of both."""
     asked, sets = (x["tokens"].combine_chunks() for x in (queries, known))
-    ids, sizes = known["known"].to_numpy(), pc.list_value_length(sets).to_numpy(zero_copy_only=False)
-    codes = pa.concat_arrays([sets.flatten(), asked.flatten()]).dictionary_encode().indices.to_numpy()
-    of_known, of_asked = np.split(codes, [sizes.sum()])
-    # The sets that hold each token, one token after the other.
-    holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(of_known, kind="stable")]
-    ends = np.cumsum(np.bincount(of_known, minlength=codes.max(initial=-1) + 1))
+    ids, sizes = known["known"].to_numpy(), lengths(sets)
+    holders, begins, numbers = index_tokens(sets, asked)
     rows, found, similarity = [], [], []
     at = 0
-    for row, size in enumerate(pc.list_value_length(asked).to_pylist()):
+    for row, size in enumerate(lengths(asked)):
         common = np.zeros(len(ids), np.int32)
-        for token in of_asked[at : at + size]:
-            common[holders[ends[token - 1] if token else 0 : ends[token]]] += 1
+        for token in numbers[at : at + size]:
+            common[holders[begins[token] : begins[token + 1]]] += 1
         at += size
         near = np.flatnonzero(common)
         score = common[near] / (size + sizes[near] - common[near])

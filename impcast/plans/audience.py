@@ -31,31 +31,28 @@ def available_inventory(spark: SparkSession, root: str, out: str | None = None)
     conditions = audience.targeting_conditions(wanted)
     profiles = readers.read_user_profiles(spark, root)
 
-    matches = cut_lineage(audience.matching_users(conditions, audience.user_tokens(profiles)), "matching-users")
-    users = matches.groupBy("crowd_direction").agg(F.count("*").alias("matching_users"))
-
     # Impressions of one user, size and half-hour of the week are alike.
-    log = inputs.impressions(spark, root).select("uid", F.col("imp_ad_size").alias("ad_size"), "wday", "period_id")
+    log = inputs.impressions(spark, root).select(
+        "uid", F.col("imp_ad_size").alias("ad_size"), (F.col("wday") * P.SCHEDULE_SLOTS + F.col("period_id")).cast("int").alias("slot")
+    )
     supply = cut_lineage(
         log.join(wanted.select("ad_size").distinct(), "ad_size", "left_semi").groupBy(log.columns).agg(F.count("*").alias("n")),
         "supply",
     )
-    on = F.getbit(P.schedule_mask("delivery_periods", F.col("wday")), F.col("period_id")) == 1
-    restricted = conditions.where(audience.is_restricted()).select("crowd_direction")
-    of_users = wanted.join(matches.distinct(), "crowd_direction").join(supply, ["uid", "ad_size"])
-    of_anyone = wanted.join(restricted, "crowd_direction", "left_anti").join(
-        supply.groupBy("ad_size", "wday", "period_id").agg(F.sum("n").alias("n")), "ad_size"
-    )
-    slots = ["wday", "period_id", "n"]
-    reached = of_users.select(*CONFIGURATION, *slots).unionByName(of_anyone.select(*CONFIGURATION, *slots)).where(on)
-    reached = reached.groupBy(CONFIGURATION).agg(F.sum("n").alias("matching_impressions"))
-
-    found = wanted.join(users, "crowd_direction", "left").join(restricted.withColumn("restricted", F.lit(True)), "crowd_direction", "left")
-    return found.join(reached, CONFIGURATION, "left").select(
-        *CONFIGURATION,
-        F.when(F.col("restricted"), F.coalesce("matching_users", F.lit(0))).otherwise(F.lit(profiles.count())).alias("matching_users"),
-        F.coalesce("matching_impressions", F.lit(0)).alias("matching_impressions"),
+    seen = supply.where(F.col("uid").isNotNull()).groupBy("uid").agg(F.collect_list(F.struct("ad_size", "slot", "n")).alias("seen"))
+    users = cut_lineage(audience.user_tokens(profiles).join(seen, "uid", "left"), "users")
+    asked = wanted.groupBy("crowd_direction").agg(F.collect_list(F.struct("delivery_periods", "ad_size")).alias("asked"))
+    restricted = audience.reach(conditions.join(asked, "crowd_direction"), users)
+
+    # Where nothing is restricted, impressions without a known user count as well.
+    anyone = wanted.join(conditions.where(~audience.is_restricted()), "crowd_direction", "left_semi")
+    offered = supply.groupBy("ad_size", "slot").agg(F.sum("n").alias("n"))
+    wday, period = F.floor(F.col("slot") / P.SCHEDULE_SLOTS), F.col("slot") % P.SCHEDULE_SLOTS
+    on = F.getbit(P.schedule_mask("delivery_periods", wday), period) == 1
+    anyone = anyone.join(offered, "ad_size", "left").groupBy(CONFIGURATION).agg(
+        F.lit(users.count()).alias("matching_users"), F.coalesce(F.sum(F.when(on, F.col("n"))), F.lit(0)).alias("matching_impressions")
     )
+    return restricted.unionByName(anyone).select(*CONFIGURATION, "matching_users", "matching_impressions")
 
 
 def user_profile_features(spark: SparkSession, root: str) -> DataFrame:
