@@ -34,14 +34,23 @@ from impcast.sources.readers import FLOAT_MEASURES, clean_ad_requests, table_pat
 
 LATENESS = "2 days"
 
+#: Bytes of the files that one micro-batch takes. Each batch updates all partitions of the
+#: state, so many small ones cost far more than their rows; one of everything would hold
+#: all ids in the state before the watermark can drop any.
+BATCH_SIZE = 1 << 30
 
-def _stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """The table as a file stream; the glob accepts a single file or a folder of parts."""
-    return (
-        spark.readStream.schema(schemas.RAW_TABLES[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(table_path(root, name) + "*")
-    )
+
+def _stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The table as a file stream; the glob accepts a single file or a folder of parts.
+
+    A micro-batch takes files up to :data:`BATCH_SIZE`, or ``files_per_trigger`` of them.
+    """
+    stream = spark.readStream.schema(schemas.RAW_TABLES[name])
+    if files_per_trigger is None:
+        stream = stream.option("maxBytesPerTrigger", BATCH_SIZE)
+    else:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(table_path(root, name) + "*")
 
 
 def _paths(spark: SparkSession, name: str, root: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -95,11 +104,11 @@ LOG_COLUMNS = schemas.IMPRESSIONS.fieldNames() + ["request_day", "wday", "hour",
 
 
 def stream_impression_log(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
-                          lateness: str = LATENESS) -> DataFrame:
+                          lateness: str = LATENESS, files_per_trigger: int | None = None) -> DataFrame:
     """Append deduplicated, calendar-enriched impressions to a table
     partitioned by ``request_day``; returns the table after the stream stops."""
     out, checkpoint = _paths(spark, "impression_log", root, out, checkpoint)
-    dedup = deduplicated_impressions(_stream(spark, root, "impressions"), lateness)
+    dedup = deduplicated_impressions(_stream(spark, root, "impressions", files_per_trigger), lateness)
     cal = calendar_columns("request_timestamp", "UTC")
     enriched = dedup.select(*schemas.IMPRESSIONS.fieldNames(), *[c.alias(n) for n, c in cal.items()])
     query = (enriched.writeStream.foreachBatch(_write_batch(out, ["request_day"]))
@@ -115,7 +124,7 @@ def read_impression_log(spark: SparkSession, path: str, schema: T.StructType | N
 
 
 def stream_ad_day_counts(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
-                         lateness: str = LATENESS) -> DataFrame:
+                         lateness: str = LATENESS, files_per_trigger: int | None = None) -> DataFrame:
     """Per ``(aid, day, bid)`` running counts, bid sums and first/last times,
     upserted per micro-batch; the ad-day view rolls them up.
 
@@ -124,7 +133,7 @@ def stream_ad_day_counts(spark: SparkSession, root: str, out: str | None = None,
     number of bid values and ``bid`` the count-weighted mean.
     """
     out, checkpoint = _paths(spark, "ad_day_counts", root, out, checkpoint)
-    dedup = deduplicated_impressions(_stream(spark, root, "impressions"), lateness)
+    dedup = deduplicated_impressions(_stream(spark, root, "impressions", files_per_trigger), lateness)
     per_bid = dedup.groupBy(F.window("event_ts", "1 day").alias("day"), "aid", "bid").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("request_timestamp").alias("first_ts"),
@@ -159,7 +168,7 @@ def read_ad_day_counts(spark: SparkSession, path: str, schema: T.StructType | No
 
 
 def stream_request_forecasts(spark: SparkSession, root: str, forecaster: str | None = None, out: str | None = None,
-                             checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                             checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Forecast ad requests as they arrive, with a forecaster that was saved once.
 
     ``forecaster`` is the folder it was saved in; one is trained there if it holds
@@ -198,7 +207,7 @@ def _current_top(spark: SparkSession, path: str, schema: T.StructType, before: i
 
 
 def stream_top_k_values(spark: SparkSession, root: str, k: int = 20, out: str | None = None,
-                        checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                        checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Each ad's ``k`` most frequent users, current after every micro-batch.
 
     Stream state remembers the ids seen and counts each user's impressions of
@@ -242,12 +251,12 @@ def read_top_k_values(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 
 def stream_latest_settings(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
-                           tz: str = "UTC") -> DataFrame:
+                           tz: str = "UTC", files_per_trigger: int | None = None) -> DataFrame:
     """Each ad's current targeting and schedule from the edit log stream,
     upserted per micro-batch; unreadable lines go to a quarantine folder."""
     out, checkpoint = _paths(spark, "latest_settings", root, out, checkpoint)
     quarantine = f"{out}_quarantine"
-    ops = _stream(spark, root, "ad_operations").withColumn("op_day", P.op_day("op_time", tz))
+    ops = _stream(spark, root, "ad_operations", files_per_trigger).withColumn("op_day", P.op_day("op_time", tz))
 
     def last_value(field: int) -> F.Column:
         return F.max_by(F.when(F.col("field") == field, F.col("value")),
