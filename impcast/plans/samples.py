@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from impcast.operators import folds, samples, settings
 from impcast.operators.log import ad_day_rollup as rollup
 from impcast.plans import inputs
-from impcast.runtime import checkpoint_root, is_written, scratch_path
+from impcast.runtime import checkpoint_root, cut_lineage, is_written, scratch_path
 from impcast.sources import readers
 
 log = logging.getLogger(__name__)
@@ -152,13 +152,14 @@ def union_splits(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_folds(spark: SparkSession, root: str, seed: int = 2019, salt: str = "folds") -> DataFrame:
     """Five reproducible folds of exact sizes over the final split's training samples."""
-    rows = inputs.training_samples(spark, root).select("aid", "request_day")
+    # Ranking reads the rows three times.
+    rows = cut_lineage(inputs.training_samples(spark, root).select("aid", "request_day"), "samples")
     return folds.assign_folds(rows, ["aid", "request_day"], 5, seed, salt)
 
 
 def shuffle_shards(spark: SparkSession, root: str, k: int = 1, seed: int = 2019, out: str | None = None) -> DataFrame:
     """Shuffle the final split's training rows into ``k`` shards, one folder each."""
-    rows = inputs.training_samples(spark, root).select("aid", "request_day")
+    rows = cut_lineage(inputs.training_samples(spark, root).select("aid", "request_day"), "samples")
     shards = folds.shuffle_shards(rows, ["aid", "request_day"], k, seed)
     path = out or scratch_path(spark, "shards")
     folds.write_shards(shards, path)
