@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from impcast.operators import sequences
 from impcast.plans import inputs, model
 from impcast.runtime import cut_lineage
 
@@ -14,3 +17,8 @@ def test_targeting_text_is_taken_apart_twice_at_most(spark, small_dir):
     rows = cut_lineage(inputs.training_samples(spark, small_dir))
     # Once to see whether it can be read, and once for all ten lists.
     assert plan(model.settings_columns(rows)).count("split(crowd_direction") <= 2 * 2
+
+
+@pytest.mark.parametrize("pairs, blocks", [(0, 1), (1_000_000, 5), (6_000_000, 12), (60_000_000, 13), (360_000_000, 73)])
+def test_blocks_are_many_for_small_tables_and_few_for_large_ones(pairs, blocks):
+    assert sequences.block_count(pairs) == blocks
