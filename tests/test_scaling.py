@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from impcast.operators import sequences
-from impcast.plans import inputs, model
+from impcast.plans import embeddings, inputs, model
 from impcast.runtime import cut_lineage
 
 
@@ -22,3 +22,12 @@ def test_targeting_text_is_taken_apart_twice_at_most(spark, small_dir):
 @pytest.mark.parametrize("pairs, blocks", [(0, 1), (1_000_000, 5), (6_000_000, 12), (60_000_000, 13), (360_000_000, 73)])
 def test_blocks_are_many_for_small_tables_and_few_for_large_ones(pairs, blocks):
     assert sequences.block_count(pairs) == blocks
+
+
+def test_all_embeddings_are_learned_from_one_copy_of_the_log(spark, small_dir, monkeypatch):
+    reads = []
+    monkeypatch.setattr(inputs, "impressions", lambda *a, _read=inputs.impressions, **k: reads.append(a) or _read(*a, **k))
+    tables = embeddings.embedding_tables(spark, small_dir)
+    assert len(reads) == 1
+    assert list(tables) == ["seq_aid", "seq_good_id", "seq_advertiser", "graph_aid", "graph_good_id"]
+    assert all(vectors.count() for _, vectors in tables.values())
