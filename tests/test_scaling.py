@@ -7,12 +7,19 @@ import pytest
 from impcast.operators import sequences
 from impcast.plans import embeddings, inputs, model
 from impcast.runtime import cut_lineage
+from impcast.sources import readers
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_impressions_are_looked_for_after_the_shuffle(spark, small_dir):
+    steps = plan(readers.read_impressions(spark, small_dir))
+    assert steps.count("Exchange") == 1
+    assert "HashAggregate" not in steps.split("Exchange")[1]
+
+
 def test_targeting_text_is_taken_apart_twice_at_most(spark, small_dir):
     rows = cut_lineage(inputs.training_samples(spark, small_dir))
     # Once to see whether it can be read, and once for all ten lists.
