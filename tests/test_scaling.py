@@ -20,6 +20,13 @@ def test_repeated_impressions_are_looked_for_after_the_shuffle(spark, small_dir)
     assert "HashAggregate" not in steps.split("Exchange")[1]
 
 
+def test_a_larger_log_is_searched_for_repeats_by_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(readers, "ROWS_TOGETHER", 100)
+    log = readers.read_impressions(spark, small_dir)
+    rows = log.count()
+    assert log.rdd.getNumPartitions() >= rows // 100 > 8
+
+
 def test_targeting_text_is_taken_apart_twice_at_most(spark, small_dir):
     rows = cut_lineage(inputs.training_samples(spark, small_dir))
     # Once to see whether it can be read, and once for all ten lists.
