@@ -185,10 +185,15 @@ class _Shard:
 def _count(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, how many of each are in training texts, and each key's place."""
     codes, distinct = pd.factorize(keys)
+    # Each of these is as long as the texts or their vocabulary, so none stays longer than needed.
+    del keys
     order = np.argsort(distinct)
     ranks = np.empty(len(order), np.int64)
     ranks[order] = np.arange(len(order))
-    distinct, places = distinct[order], ranks[codes]
+    distinct = distinct[order]
+    del order
+    places = ranks[codes]
+    del codes, ranks
     return distinct, np.bincount(places[learn], minlength=len(distinct)), places
 
 
@@ -197,6 +202,7 @@ def _read_shard(docs: pa.Table, folds: int) -> _Shard:
     ids, texts = (docs[c].combine_chunks() if docs.num_rows else pa.array([], docs[c].type) for c in ("doc_id", "text"))
     found = [(first + rows, tokens) for first, tokens, rows in _tokens(texts)]
     rows, tokens = (np.concatenate(x) for x in zip(*found))
+    del found
     learn = ~_held_out(ids, folds)[rows]
     # The end of a text is also what stands before the next one.
     pairs = mix(np.concatenate(([_END], tokens[:-1])) * np.uint64(31) + tokens)
