@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from impcast.operators import sequences
+from impcast.operators import encoding, sequences
 from impcast.plans import embeddings, inputs, model
 from impcast.runtime import cut_lineage
 from impcast.sources import readers
@@ -33,6 +34,12 @@ def test_targeting_text_is_taken_apart_twice_at_most(spark, small_dir):
     assert plan(model.settings_columns(rows)).count("split(crowd_direction") <= 2 * 2
 
 
+def test_soft_weights_take_each_anchor_once(spark):
+    rows = spark.range(5).select((F.col("id") / 4).alias("x"))
+    steps = plan(rows.select(encoding.soft_bin_weights(F.col("x")).alias("weights")))
+    assert steps.count("abs(") == steps.count("EXP(") == 1
+
+
 @pytest.mark.parametrize("pairs, blocks", [(0, 1), (1_000_000, 5), (6_000_000, 12), (60_000_000, 13), (360_000_000, 73)])
 def test_blocks_are_many_for_small_tables_and_few_for_large_ones(pairs, blocks):
     assert sequences.block_count(pairs) == blocks
